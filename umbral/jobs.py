@@ -325,7 +325,7 @@ def stream_load_uploads(spark: SparkSession, folder: str) -> DataFrame:
     from umbral.streaming import uploads as streams
 
     out = job_dir(spark, "stream_load_uploads", folder)
-    lines = streams.upload_stream(spark, tables.table_path(folder, "earnings_uploads"))
+    lines = streams.upload_stream(spark, folder, "earnings_uploads.parquet")
     _await(
         streams.start_load_stream(lines, f"{out}/earnings", f"{out}/quarantine", f"{out}/checkpoints")
     )
@@ -336,7 +336,7 @@ def stream_final_results(spark: SparkSession, folder: str) -> DataFrame:
     from umbral.streaming import uploads as streams
 
     out = job_dir(spark, "stream_final_results", folder)
-    lines = streams.upload_stream(spark, tables.table_path(folder, "earnings_uploads"))
+    lines = streams.upload_stream(spark, folder, "earnings_uploads.parquet")
     parameters = tables.threshold_parameters(spark, folder)
     _await([streams.start_results_stream(lines, parameters, f"{out}/results", f"{out}/checkpoint")])
     return spark.read.parquet(f"{out}/results").select(*streams.STREAM_RESULT_COLUMNS)
@@ -346,7 +346,7 @@ def stream_scenario_counts(spark: SparkSession, folder: str) -> DataFrame:
     from umbral.streaming import uploads as streams
 
     out = job_dir(spark, "stream_scenario_counts", folder)
-    lines = streams.upload_stream(spark, tables.table_path(folder, "earnings_uploads"))
+    lines = streams.upload_stream(spark, folder, "earnings_uploads.parquet")
     parameters = tables.threshold_parameters(spark, folder)
     _await(
         [streams.start_scenario_counts_stream(lines, parameters, f"{out}/counts", f"{out}/checkpoint")]

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from umbral.operators.periods import final_results_all_periods
+from umbral.operators.parameters import attach_official_parameters
+from umbral.operators.rules import ParamColumns, classify
 from umbral.operators.uploads import invalid_upload_rows, loaded_upload_rows
 from umbral.schema import EARNINGS_COLUMNS, FULL, UPLOAD_SCHEMA
 from umbral.sources.earnings_store import PARTITION, period_key
@@ -39,12 +40,20 @@ STREAM_RESULT_COLUMNS = [
 ]
 
 
-def upload_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Delivered lines arriving as Parquet files under ``path``."""
+def upload_stream(
+    spark: SparkSession,
+    folder: str,
+    file_pattern: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Delivered lines arriving as Parquet files in ``folder`` (only the file names
+    matching ``file_pattern``, a glob, when given)."""
     reader = spark.readStream.schema(UPLOAD_SCHEMA)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def _trigger(writer, available_now: bool):
@@ -85,15 +94,7 @@ def start_load_stream(
 def classified_lines(lines: DataFrame, parameters: DataFrame) -> DataFrame:
     """Loadable lines classified with the official set of their period."""
     typed = loaded_upload_rows(lines, keep_source=True)
-    meta = typed.select("file_name", "line_no", *EARNINGS_COLUMNS)
-    return final_results_all_periods_keep(meta, parameters)
-
-
-def final_results_all_periods_keep(rows: DataFrame, parameters: DataFrame) -> DataFrame:
-    from umbral.operators.parameters import attach_official_parameters
-    from umbral.operators.rules import ParamColumns, classify
-
-    return attach_official_parameters(rows, parameters).transform(
+    return attach_official_parameters(typed, parameters).transform(
         classify, ParamColumns.from_columns()
     )
 
@@ -153,7 +154,6 @@ def start_scenario_counts_stream(
 __all__ = [
     "STREAM_RESULT_COLUMNS",
     "classified_lines",
-    "final_results_all_periods",
     "scenario_counts",
     "start_load_stream",
     "start_results_stream",
