@@ -20,7 +20,7 @@ from umbral.operators.periods import final_results_all_periods as _all_periods
 from umbral.params import DEFAULT_PARAMS, DEFAULT_PERIOD
 from umbral.plans import all_periods, loading, monthly
 from umbral.sources import tables
-from umbral.sources.earnings_store import read_earnings_table, write_earnings_table
+from umbral.sources.earnings_store import path_exists, read_earnings_table, write_earnings_table
 from umbral.sources.workspace import shared_folder
 from umbral.schema import EARNINGS_COLUMNS
 
@@ -351,6 +351,11 @@ def stream_scenario_counts(spark: SparkSession, folder: str) -> DataFrame:
     _await(
         [streams.start_scenario_counts_stream(lines, parameters, f"{out}/counts", f"{out}/checkpoint")]
     )
+    if not path_exists(spark, f"{out}/counts"):
+        # No batch has arrived yet: no counts.
+        return streams.scenario_counts(
+            streams.classified_lines(tables.earnings_uploads(spark, folder).limit(0), parameters)
+        )
     return spark.read.parquet(f"{out}/counts").select(
         "period", "primary_strategy_scenario", "total_rows", "full_rows"
     )

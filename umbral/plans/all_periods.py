@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from umbral.functions.periods import is_month_text
 from umbral.operators import audit, reports
@@ -14,9 +15,8 @@ from umbral.operators.rules import ParamColumns, classify
 from umbral.operators.summaries import outcome_counts
 from umbral.operators.uploads import upsert_earnings, upsert_winners
 from umbral.params import DEFAULT_PERIOD, ThresholdParams
-from umbral.schema import FULL, PARAMETER_COLUMNS
+from umbral.schema import EARNINGS_COLUMNS, FULL, PARAMETER_COLUMNS
 from umbral.sources.csv_io import write_report_csv, write_report_csv_by
-from pyspark.sql import types as T
 
 
 def write_results_by_period(results: DataFrame, path: str) -> None:
@@ -118,8 +118,6 @@ def parameter_sensitivity(
 
 
 def _sensitivity_schema():
-    from pyspark.sql import types as T
-
     fields = [T.StructField("param_set", T.StringType()), T.StructField("is_official", T.BooleanType())]
     fields += [T.StructField(c, T.LongType()) for c in SENSITIVITY_COLUMNS[2:]]
     return T.StructType(fields)
@@ -142,7 +140,7 @@ def restated_status_changes(
             F.count_if(F.col("imss_status_defense_position") == FULL).alias("old_full_rows"),
         )
     )
-    new = final_results_all_periods(upsert_winners(raw).select(*_earnings_cols()), parameters).select(
+    new = final_results_all_periods(upsert_winners(raw).select(*EARNINGS_COLUMNS), parameters).select(
         "earner_uuid",
         "period",
         F.col("net_income_defense_position").alias("new_net_income_defense_position"),
@@ -161,12 +159,6 @@ def restated_status_changes(
     )
 
 
-def _earnings_cols():
-    from umbral.schema import EARNINGS_COLUMNS
-
-    return EARNINGS_COLUMNS
-
-
 def touched_periods(raw: DataFrame) -> DataFrame:
     """Distinct periods (exact text) that received an applied delivered line."""
     return upsert_winners(raw).select("period").distinct()

@@ -16,12 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from umbral.operators.uploads import (
-    invalid_upload_rows,
-    loaded_upload_rows,
-    merge_winners,
-    upsert_winners,
-)
+from umbral.operators.uploads import invalid_upload_rows, loaded_upload_rows, upsert_winners
+from umbral.schema import EARNINGS_COLUMNS
 from umbral.sources.earnings_store import (
     PARTITION,
     SOURCE,
@@ -109,7 +105,7 @@ def upsert_uploads(
         in_touched = current.join(
             F.broadcast(touched), current[PARTITION].eqNullSafe(touched["_key"]), "left_semi"
         )
-        merged = merge_winners_keep_source(in_touched, winners)
+        merged = _merge_keeping_source(in_touched, winners)
         stored_layout(merged).write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
     staged = read_stored(spark, staging)
     replace_partitions(staged, table_path)
@@ -117,26 +113,10 @@ def upsert_uploads(
     return fingerprint
 
 
-def merge_winners_keep_source(current: DataFrame, winners: DataFrame) -> DataFrame:
-    """:func:`merge_winners` that also carries each row's ``source_file``."""
+def _merge_keeping_source(current: DataFrame, winners: DataFrame) -> DataFrame:
+    """Rows whose key has no winner, plus the winners, each with its ``source_file``."""
     kept = current.join(
         winners.select("earner_uuid", "period"), ["earner_uuid", "period"], "left_anti"
     )
-    cols = [*merge_columns()]
+    cols = [*EARNINGS_COLUMNS, SOURCE]
     return kept.select(*cols).unionByName(winners.select(*cols))
-
-
-def merge_columns() -> list[str]:
-    from umbral.schema import EARNINGS_COLUMNS
-
-    return [*EARNINGS_COLUMNS, SOURCE]
-
-
-__all__ = [
-    "append_uploads",
-    "batch_fingerprint",
-    "load_uploads",
-    "merge_winners",
-    "quarantine",
-    "upsert_uploads",
-]

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from umbral.operators.parameters import attach_official_parameters
 from umbral.operators.rules import ParamColumns, classify
 from umbral.operators.uploads import invalid_upload_rows, loaded_upload_rows
-from umbral.schema import EARNINGS_COLUMNS, FULL, UPLOAD_SCHEMA
+from umbral.schema import FULL, UPLOAD_SCHEMA
 from umbral.sources.earnings_store import PARTITION, period_key
 
 STREAM_RESULT_COLUMNS = [
@@ -149,14 +149,3 @@ def start_scenario_counts_stream(
         .foreachBatch(store),
         available_now,
     ).start()
-
-
-__all__ = [
-    "STREAM_RESULT_COLUMNS",
-    "classified_lines",
-    "scenario_counts",
-    "start_load_stream",
-    "start_results_stream",
-    "start_scenario_counts_stream",
-    "upload_stream",
-]
