@@ -111,8 +111,8 @@ def upload_file_summary(raw: DataFrame) -> DataFrame:
         F.min("received_at").alias("_received_at"),
         F.max(~is_loadable()).alias("_invalid"),
         F.max(is_late()).alias("_late"),
-        F.min(F.when(is_month_text(period), period)).alias("_first"),
-        F.max(F.when(is_month_text(period), period)).alias("_last"),
+        F.min(month_index(period)).alias("_first"),
+        F.max(month_index(period)).alias("_last"),
     )
     return per_line.groupBy("file_name").agg(
         F.min("_received_at").alias("first_received_at"),
@@ -121,11 +121,16 @@ def upload_file_summary(raw: DataFrame) -> DataFrame:
         (F.sum("_copies") - F.count(F.lit(1))).cast("bigint").alias("repeated_lines"),
         F.count_if(F.col("_invalid")).alias("invalid_lines"),
         F.count_if(F.col("_late")).alias("late_lines"),
-        F.min("_first").alias("first_period"),
-        F.max("_last").alias("last_period"),
+        _month_text(F.min("_first")).alias("first_period"),
+        _month_text(F.max("_last")).alias("last_period"),
     )
 
 
+def _month_text(index: Column) -> Column:
+    """``yyyy-MM`` text of a month index (year * 12 + month)."""
+    return F.format_string("%04d-%02d", F.floor((index - 1) / 12).cast("int"), (index - 1) % 12 + 1)
+
+
 def upsert_winners(raw: DataFrame) -> DataFrame:
     """One row per (earner_uuid, period) among loadable lines with both keys non-NULL:
     the latest received, then greatest file name, then greatest line number.
