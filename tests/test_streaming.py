@@ -44,7 +44,10 @@ def test_stream_results_and_counts_match_batch(spark, data_dir, scratch):
     raw, _ = _landing(spark, folder, scratch, 4)
     params = tables.threshold_parameters(spark, folder)
     lines = streams.upload_stream(spark, f"{scratch}/landing", max_files_per_trigger=1)
-    streams.start_results_stream(lines, params, f"{scratch}/r", f"{scratch}/cp1").awaitTermination()
+    for q in streams.start_results_stream(
+        lines, params, f"{scratch}/r", f"{scratch}/cp1", quarantine_path=f"{scratch}/bad"
+    ):
+        q.awaitTermination()
     lines = streams.upload_stream(spark, f"{scratch}/landing", max_files_per_trigger=2)
     streams.start_scenario_counts_stream(lines, params, f"{scratch}/c", f"{scratch}/cp2").awaitTermination()
 
@@ -53,6 +56,7 @@ def test_stream_results_and_counts_match_batch(spark, data_dir, scratch):
     want = batch.select(*[c for c in streams.STREAM_RESULT_COLUMNS if c not in ("file_name", "line_no")])
     assert sorted(rows_of(got.select(*want.columns)), key=str) == sorted(rows_of(want), key=str)
 
+    assert spark.read.parquet(f"{scratch}/bad").count() == raw.count() - loaded_upload_rows(raw).count()
     counts = spark.read.parquet(f"{scratch}/c").select("period", "primary_strategy_scenario", "total_rows", "full_rows")
     expected = streams.scenario_counts(batch)
     assert sorted(rows_of(counts), key=str) == sorted(rows_of(expected), key=str)

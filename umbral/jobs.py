@@ -278,7 +278,8 @@ def publish_audit_views(spark: SparkSession, folder: str) -> DataFrame:
 def export_audit_csvs(spark: SparkSession, folder: str) -> DataFrame:
     out = job_dir(spark, "export_audit_csvs", folder)
     core = _core(spark, folder)
-    return monthly.export_reports(spark, core, rules.final_results(core), out)
+    results = monthly.classify_period_once(spark, core, out)
+    return monthly.export_reports(spark, core, results, f"{out}/exports")
 
 
 def export_audit_csvs_by_period(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,7 +339,11 @@ def stream_final_results(spark: SparkSession, folder: str) -> DataFrame:
     out = job_dir(spark, "stream_final_results", folder)
     lines = streams.upload_stream(spark, folder, "earnings_uploads.parquet")
     parameters = tables.threshold_parameters(spark, folder)
-    _await([streams.start_results_stream(lines, parameters, f"{out}/results", f"{out}/checkpoint")])
+    _await(
+        streams.start_results_stream(
+            lines, parameters, f"{out}/results", f"{out}/checkpoint", quarantine_path=f"{out}/quarantine"
+        )
+    )
     return spark.read.parquet(f"{out}/results").select(*streams.STREAM_RESULT_COLUMNS)
 
 

@@ -80,14 +80,9 @@ def start_load_stream(
         .outputMode("append"),
         available_now,
     ).start()
-    bad_query = _trigger(
-        invalid_upload_rows(lines)
-        .writeStream.format("parquet")
-        .option("path", quarantine_path)
-        .option("checkpointLocation", f"{checkpoint_root}/quarantine")
-        .outputMode("append"),
-        available_now,
-    ).start()
+    bad_query = start_quarantine_stream(
+        lines, quarantine_path, f"{checkpoint_root}/quarantine", available_now
+    )
     return [typed_query, bad_query]
 
 
@@ -99,23 +94,46 @@ def classified_lines(lines: DataFrame, parameters: DataFrame) -> DataFrame:
     )
 
 
+def start_quarantine_stream(
+    lines: DataFrame, quarantine_path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Append the arriving lines that cannot be loaded to ``quarantine_path``."""
+    return _trigger(
+        invalid_upload_rows(lines)
+        .writeStream.format("parquet")
+        .option("path", quarantine_path)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append"),
+        available_now,
+    ).start()
+
+
 def start_results_stream(
     lines: DataFrame,
     parameters: DataFrame,
     out_path: str,
     checkpoint: str,
     available_now: bool = True,
-) -> StreamingQuery:
-    """Append the classification of each arriving loadable line to ``out_path``."""
+    quarantine_path: str | None = None,
+) -> list[StreamingQuery]:
+    """Append the classification of each arriving loadable line to ``out_path`` (and,
+    when ``quarantine_path`` is given, the lines that cannot be loaded to it)."""
     results = classified_lines(lines, parameters).select(*STREAM_RESULT_COLUMNS)
-    return _trigger(
-        results.writeStream.format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("period")
-        .outputMode("append"),
-        available_now,
-    ).start()
+    started = [
+        _trigger(
+            results.writeStream.format("parquet")
+            .option("path", out_path)
+            .option("checkpointLocation", checkpoint)
+            .partitionBy("period")
+            .outputMode("append"),
+            available_now,
+        ).start()
+    ]
+    if quarantine_path is not None:
+        started.append(
+            start_quarantine_stream(lines, quarantine_path, f"{checkpoint}_quarantine", available_now)
+        )
+    return started
 
 
 def scenario_counts(classified: DataFrame) -> DataFrame:
