@@ -7,7 +7,6 @@ for the rows of the default period, so a stage can be inspected on its own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from umbral.operators.parameters import VALUE_COLUMNS
 from umbral.operators.rules import ParamColumns, classify, filter_period as _filter
