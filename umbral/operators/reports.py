@@ -19,6 +19,17 @@ from umbral.schema import MONEY
 EDGE_CASE_LIMIT = 10
 
 
+def _by_earner(*tie_breakers: str) -> list[Column]:
+    """Order by earner, then by the other columns.
+
+    The order among rows of one earner is free, but a range-partitioned sort on the
+    earner alone would send every row of a hot identifier (the nil UUID may hold a
+    large share of all rows) to one task. Further sort keys give the range
+    partitioner boundaries inside that identifier's rows.
+    """
+    return [F.asc_nulls_first("earner_uuid"), *[F.asc_nulls_first(c) for c in tie_breakers]]
+
+
 def classification_summary(results: DataFrame) -> DataFrame:
     """Rows per defense-position status (rows, not distinct earners)."""
     return results.groupBy("imss_status_defense_position").agg(
@@ -47,7 +58,16 @@ def report_raw_earnings(earnings: DataFrame) -> DataFrame:
         "promotional_incentives",
         "cash_collections_adjustment",
         "iva_withheld",
-    ).orderBy(F.asc_nulls_first("earner_uuid"))
+    ).orderBy(
+        *_by_earner(
+            "vehicle_category",
+            "gross_monthly_income",
+            "service_income",
+            "tips_amount",
+            "cash_collections_adjustment",
+            "iva_withheld",
+        )
+    )
 
 
 def report_cleansed_income(results: DataFrame) -> DataFrame:
@@ -58,7 +78,7 @@ def report_cleansed_income(results: DataFrame) -> DataFrame:
         "tips_amount",
         "cash_collections_adjustment",
         "income_without_tips",
-    ).orderBy(F.asc_nulls_first("earner_uuid"))
+    ).orderBy(*_by_earner("gross_monthly_income", "tips_amount", "cash_collections_adjustment"))
 
 
 def report_vehicle_exclusion(results: DataFrame) -> DataFrame:
@@ -69,7 +89,7 @@ def report_vehicle_exclusion(results: DataFrame) -> DataFrame:
         "income_excluding_referrals",
         "vehicle_multiplier",
         "net_income_defense_position",
-    ).orderBy(F.asc_nulls_first("earner_uuid"))
+    ).orderBy(*_by_earner("vehicle_category", "income_excluding_referrals"))
 
 
 def report_iva_clean_sample(clean_view: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -91,7 +111,7 @@ def report_iva_clean_sample(clean_view: DataFrame, by: tuple[str, ...] = ()) ->
         *by,
         F.asc_nulls_first("vehicle_category"),
         F.desc_nulls_last("net_income_defense_position"),
-        F.asc_nulls_first("earner_uuid"),
+        *_by_earner("gross_monthly_income", "service_income", "tips_amount"),
     )
 
 
@@ -113,7 +133,7 @@ def report_referral_defense(referral_view: DataFrame, by: tuple[str, ...] = ())
         *by,
         F.asc_nulls_first("vehicle_category"),
         F.desc_nulls_last("referral_bonuses"),
-        F.asc_nulls_first("earner_uuid"),
+        *_by_earner("gross_monthly_income", "net_income_defense_position"),
     )
 
 
@@ -132,7 +152,7 @@ def report_presumptive_risk(presumptive_view: DataFrame, by: tuple[str, ...] = (
         *by,
         F.asc_nulls_first("vehicle_category"),
         F.desc_nulls_last("net_income_presumptive_4_smgv"),
-        F.asc_nulls_first("earner_uuid"),
+        *_by_earner("gross_monthly_income", "net_income_defense_position"),
     )
 
 
@@ -145,7 +165,7 @@ def report_tax_discrepancies(discrepancy_view: DataFrame, by: tuple[str, ...] =
         "net_income_defense_position",
         "iva_reference_base",
         "iva_consistency_check",
-    ).orderBy(*by, F.asc_nulls_first("earner_uuid"))
+    ).orderBy(*by, *_by_earner("vehicle_category", "net_income_defense_position"))
 
 
 def distance_to_threshold(threshold: Column) -> Column:
