@@ -61,6 +61,10 @@ def threshold_edge_cases_by_period(results: DataFrame, parameters: DataFrame) ->
     )
 
 
+# Upper bound on parameter sets compared side by side (each set is one more
+# classification of the period's rows).
+MAX_COMPARED_SETS = 1024
+
 SENSITIVITY_COLUMNS = [
     "param_set",
     "is_official",
@@ -96,7 +100,9 @@ def parameter_sensitivity(
     chunks of that size, one scan per chunk.
     """
     covering = parameters.where(covers(F.lit(period), F.col("first_period"), F.col("last_period")))
-    rows = covering.select(*PARAMETER_COLUMNS).orderBy("param_set").collect()
+    rows = covering.select(*PARAMETER_COLUMNS).orderBy("param_set").limit(MAX_COMPARED_SETS + 1).collect()
+    if len(rows) > MAX_COMPARED_SETS:
+        raise ValueError(f"more than {MAX_COMPARED_SETS} parameter sets cover {period}")
     in_period = earnings.where(F.col("period") == F.lit(period))
     out = None
     for start in range(0, len(rows), INLINE_LIMIT):
