@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from umbral.llm.common import stored
@@ -10,9 +10,11 @@ from umbral.llm.common import stored
 SPAN = 256  # consecutive keys that are ordered together
 
 
-def with_next(rows: DataFrame, key: str, carried: list[str]) -> DataFrame:
+def with_next(rows: DataFrame, key: str, carried: list[str], derived: dict[str, Column]) -> DataFrame:
     """Adds ``next``, a struct of the ``carried`` columns of the following row; the first row follows the last.
 
+    ``derived`` columns are added first, worked out once for each row, and may be carried.
+
     Rows go by descending bigint ``key``, nulls last, rows of one key by the hash of their
     columns. Spans of keys are ordered separately, each with the first row of the following
     span at its end; only the spans' numbers are ordered as one.
@@ -25,7 +27,7 @@ def with_next(rows: DataFrame, key: str, carried: list[str]) -> DataFrame:
     down = Window.orderBy(F.desc("__span"))
     order = firsts.select("__span", F.lag("__span").over(down).alias("above"), F.min("__span").over(Window.partitionBy()).alias("lowest"))
     ends = firsts.join(order, "__span").select(F.coalesce("above", "lowest").alias("__span"), "row.*").withColumn("__end", F.lit(True)).withColumn("__tie", F.lit(0).cast("bigint"))
-    together = spans.withColumn("__end", F.lit(False)).unionByName(ends)
+    together = spans.withColumn("__end", F.lit(False)).unionByName(ends).withColumns(derived)
     within = Window.partitionBy("__span").orderBy("__end", F.desc_nulls_last(key), F.desc("__tie"))
     following = together.withColumn("next", F.lead(F.struct(*carried)).over(within))
     return following.where("NOT __end").drop("__end", "__tie", "__span")

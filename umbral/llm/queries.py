@@ -46,8 +46,8 @@ def order_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     place of its own last third.
     """
     docs = _table(spark, folder, "documents").select("doc_id", text_or_empty().alias("text"))
-    signed = docs.withColumn("own", order_minhash.order_minhash(F.col("text")))
-    rows = with_next(signed, "doc_id", ["text", "own"]).withColumn("n_chars", F.length("text").cast("bigint"))
+    signature = {"own": order_minhash.order_minhash(F.col("text"))}
+    rows = with_next(docs, "doc_id", ["text", "own"], signature).withColumn("n_chars", F.length("text").cast("bigint"))
     third = F.floor(F.col("n_chars") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - third), F.substring(F.col("next.text"), F.lit(1), third))
     both = rows.select("doc_id", "n_chars", "own", F.col("next.own").alias("following"), edited.alias("edited"))
