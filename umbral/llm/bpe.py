@@ -187,7 +187,7 @@ def bpe_decode(spark: SparkSession, ranks_file: str, ids: Column) -> Column:
     @F.arrow_udf(BinaryType())
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield pa.array([_encoder(ranks).decode(own or []) for own in lists.to_pylist()], pa.binary())
+            yield pa.array([_encoder(ranks).decode(own.as_py() or []) for own in lists], pa.binary())
 
     return decode(ids)
 

@@ -8,12 +8,18 @@ joined again, with the same ids as in one go.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_MORE_SPACE = re.compile(r"\s | \s")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 LONGEST_KEPT = 64
+AT_ONCE = 1 << 21  # characters, which bounds the memory for a group of texts
+# Signs that form a piece of their own behind letters.
+MARKS = ".,;:!?*$%&#|"
+
+
+def _edged(part: str) -> bool:
+    return not part or part.strip() != part
 
 
 class ChunkEncoder:
@@ -22,29 +28,52 @@ class ChunkEncoder:
     ``encode_new`` turns a list of texts into a list of such byte strings.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], limit: int = 500_000):
+    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], limit: int = 1_000_000):
         self.encode_new, self.limit, self.known = encode_new, limit, {}
 
-    def encode(self, texts: Iterable[str]) -> list[bytes]:
-        cut, new = [], set()
+    def encode(self, texts: list[str]) -> list[bytes]:
+        out, group, size = [], [], 0
         for text in texts:
-            parts = _LONE_SPACE.split(text) if _MORE_SPACE.search(text) else text.split(" ")
-            first = parts.pop(0)
-            cut.append((first, parts))
-            new.update(parts)
+            group.append(text)
+            size += len(text)
+            if size >= AT_ONCE:
+                out += self._encode_group(group)
+                group, size = [], 0
+        return out + self._encode_group(group) if group else out
+
+    def _encode_group(self, texts: list[str]) -> list[bytes]:
+        cut = [text.split(" ") for text in texts]
+        # A part with white space at an edge, or an empty one, shows a place where a text must not be cut.
+        uncut = {part for part in set().union(*cut) - self.known.keys() if _edged(part)}
+        if uncut:
+            cut = [parts if uncut.isdisjoint(parts) else _LONE_SPACE.split(" ".join(parts)) for parts in cut]
+        cut = [(parts[0], parts[1:]) for parts in cut]
+        new = set().union(*[parts for _, parts in cut])
         firsts = self.encode_new([first for first, _ in cut])
         known = self.known
         fresh = [part for part in new if part not in known]
         if len(known) + len(fresh) > self.limit:
             known = self.known = {}
             fresh = list(new)
-        ids = dict(zip(fresh, self.encode_new([f" {part}" for part in fresh]), strict=True))
-        known.update((part, of) for part, of in ids.items() if len(part) <= LONGEST_KEPT)
-        if len(known) < len(ids) or any(len(part) > LONGEST_KEPT for part in ids):
+        ids = self._encode_parts(fresh)
+        known.update((part, of) for part, of in ids.items() if len(part) <= LONGEST_KEPT and not _edged(part))
+        if any(part not in known for part in ids):
             known = ChainedLookup(ids, known)
         look_up = known.__getitem__
         return [first + b"".join(map(look_up, parts)) for first, (_, parts) in zip(firsts, cut, strict=True)]
 
+    def _encode_parts(self, parts: list[str]) -> dict[str, bytes]:
+        """Ids of each part with a space before it. A word and the marks behind it are looked up apart."""
+        bodies = {part: part.rstrip(MARKS) for part in parts}
+        marked = {part: body for part, body in bodies.items() if body != part and body.isalpha()}
+        words = list({marked.get(part, part) for part in parts}.difference(self.known.keys() & set(marked.values())))
+        tails = list({part[len(body) :] for part, body in marked.items()})
+        ids = dict(zip(words, self.encode_new([f" {word}" for word in words]), strict=True))
+        of_tail = dict(zip(tails, self.encode_new(tails), strict=True))
+        for part, body in marked.items():
+            ids[part] = (ids[body] if body in ids else self.known[body]) + of_tail[part[len(body) :]]
+        return ids
+
 
 class ChainedLookup(dict):
     """Looks in a second mapping for what the first lacks."""

@@ -93,11 +93,25 @@ def _encoder(tokenizer: Broadcast) -> ChunkEncoder:
     library = Tokenizer.from_buffer(tokenizer.value)
     library.encode_special_tokens = True  # their strings in a text are ordinary text
 
+    encode = lambda texts: [x.ids for x in library.encode_batch_fast(texts, add_special_tokens=False)]
+    (line_end,) = encode(["\n"])[0]
+
     def encode_new(texts: list[str]) -> list[bytes]:
-        out = []
-        for i in range(0, len(texts), 10_000):
-            out += [np.array(x.ids, "<u4").tobytes() for x in library.encode_batch_fast(texts[i : i + 10_000], add_special_tokens=False)]
-        return out
+        # Words go through the library many to a text, a line each; the id of the line end parts them again.
+        words = [t for t in texts if t[:1] == " " and t[1:].isalpha()]
+        out = {}
+        for i in range(0, len(words), 10_000):
+            ids = np.array(encode(["\n".join(words[i : i + 10_000])])[0], "<u4")
+            ends = np.append(np.flatnonzero(ids == line_end), len(ids)).tolist()
+            flat, start = ids.tobytes(), 0
+            for word, end in zip(words[i : i + 10_000], ends, strict=True):
+                out[word] = flat[4 * start : 4 * end]
+                start = end + 1
+        others = [t for t in texts if t not in out]
+        for i in range(0, len(others), 10_000):
+            part = others[i : i + 10_000]
+            out.update((t, np.array(ids, "<u4").tobytes()) for t, ids in zip(part, encode(part), strict=True))
+        return [out[t] for t in texts]
 
     return ChunkEncoder(encode_new)
 
