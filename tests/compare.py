@@ -11,11 +11,14 @@ import duckdb
 BASE_TABLES = ("earnings_core", "earnings_uploads", "threshold_parameters")
 
 
-def duck(folder: str, sql: str):
+def duck(folder: str, sql: str, **views: str):
+    """Columns and rows of ``sql`` over the tables in ``folder`` and over Parquet folders given as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in BASE_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    for name, path in views.items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/*.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()

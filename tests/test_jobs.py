@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import csv
 import os
+from dataclasses import replace
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duck, rows_of
@@ -66,7 +70,7 @@ def test_export_by_period_counts(spark, data_dir, scratch):
     for r in out:
         if r["file_name"] == "scenario_1_iva_clean_sample.csv":
             assert r["rows_written"] == s1.get(r["period"], 0)
-        folder_p = f"{scratch}/{r['file_name']}/period={r['period']}"
+        folder_p = f"{scratch}/period={r['period']}/report={r['file_name']}"
         assert any(f.endswith(".csv") for f in os.listdir(folder_p))
 
 
@@ -122,3 +126,61 @@ def test_all_periods_restricted_to_march_equals_final_results(spark, data_dir):
     march = final_results_all_periods(core, params).where("period = '2026-03'")
     assert {r["param_set"] for r in march.select("param_set").distinct().collect()} == {"official_2026"}
     assert sorted(rows_of(march.drop("param_set")), key=str) == sorted(rows_of(final_results(core)), key=str)
+
+
+def _csv_rows(folder: str) -> list[list[str]]:
+    rows = []
+    for name in sorted(f for f in os.listdir(folder) if f.endswith(".csv")):
+        with open(f"{folder}/{name}", newline="", encoding="utf-8") as f:
+            rows += list(csv.reader(f))[1:]
+    return rows
+
+
+def test_exported_values_are_those_of_the_reports(spark, data_dir, scratch):
+    core = tables.earnings_core(spark, f"{data_dir}/odd")
+    # Made-up categories with what CSV has to quote.
+    odd = F.when(F.col("vehicle_category") == "A", F.lit(' "A", \'x\' ')).otherwise(F.col("vehicle_category"))
+    results = final_results(core.withColumn("vehicle_category", odd))
+    monthly.export_reports(spark, core, results, scratch).collect()
+    for spec in monthly.EXPORTED:
+        report = spec.build(core, results, monthly.DEFAULT_PARAMS)
+        want = [["" if v is None else f"{v:f}" if isinstance(v, Decimal) else str(v) for v in r] for r in report.collect()]
+        assert sorted(_csv_rows(f"{scratch}/{spec.export_file}")) == sorted(want), spec.name
+
+
+def test_exports_by_period_forget_reports_that_became_empty(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.01"
+    params = tables.threshold_parameters(spark, folder)
+    results = final_results_all_periods(tables.earnings_core(spark, folder), params).where("period >= '2026-02'")
+    first = all_periods.export_audit_csvs_by_period(spark, results, params, scratch).collect()
+    assert any(r["rows_written"] for r in first if r["file_name"] == "tax_discrepancy_alerts.csv")
+    calm = results.where("period = '2026-03' AND iva_consistency_check <> 'DISCREPANCY_ALERT'")
+    again = {r["file_name"]: r["rows_written"] for r in all_periods.export_audit_csvs_by_period(spark, calm, params, scratch).collect()}
+    assert len(again) == 5
+    assert again["tax_discrepancy_alerts.csv"] == 0
+    assert _csv_rows(f"{scratch}/period=2026-02/report=tax_discrepancy_alerts.csv")
+
+
+def test_stored_results_of_other_periods_stay_but_are_not_returned(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    core, params = tables.earnings_core(spark, folder), tables.threshold_parameters(spark, folder)
+    all_periods.classify_all_periods_job(spark, core, params, scratch)
+    before = {p: sorted(os.listdir(f"{scratch}/{p}")) for p in os.listdir(scratch) if "=" in p}
+    march = all_periods.reclassify_periods(spark, core, params, ["2026-03"], scratch)
+    assert {r["period"] for r in march.collect()} == {"2026-03"}
+    after = {p: sorted(os.listdir(f"{scratch}/{p}")) for p in before}
+    assert [p for p in before if before[p] != after[p]] == ["period=2026-03"]
+    one = all_periods.classify_all_periods_job(spark, core.where("period = '2026-01'"), params, scratch)
+    assert {r["period"] for r in one.collect()} == {"2026-01"}
+
+
+def test_every_report_of_the_monthly_run_is_built(spark, data_dir, scratch, monkeypatch):
+    core = tables.earnings_core(spark, f"{data_dir}/sf0.001")
+
+    def broken(*_):
+        raise ZeroDivisionError
+
+    for k, spec in enumerate(monthly.REPORTS):
+        with monkeypatch.context() as m, pytest.raises(ZeroDivisionError):
+            m.setattr(monthly, "REPORTS", [*monthly.REPORTS[:k], replace(spec, build=broken), *monthly.REPORTS[k + 1 :]])
+            monthly.report_row_counts(core, final_results(core))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import diff, duck
@@ -13,7 +14,7 @@ from umbral.plans import loading
 from umbral.reference_sql import reference_sql
 from umbral.schema import EARNINGS_COLUMNS, UPLOAD_SCHEMA
 from umbral.sources import tables
-from umbral.sources.earnings_store import read_earnings_table, read_stored, write_earnings_table
+from umbral.sources.earnings_store import append_earnings_rows, read_earnings_table, read_stored, write_earnings_table
 
 T0 = dt.datetime(2026, 4, 2, 8, 0, tzinfo=dt.timezone.utc)
 
@@ -69,8 +70,8 @@ def test_append_never_appends_a_file_twice(spark, data_dir, scratch):
     core = tables.earnings_core(spark, folder)
     raw = tables.earnings_uploads(spark, folder)
     write_earnings_table(core, f"{scratch}/t")
-    loading.append_uploads(spark, raw, f"{scratch}/t", f"{scratch}/q")
-    loading.append_uploads(spark, raw, f"{scratch}/t", f"{scratch}/q")
+    loading.append_uploads(spark, raw, f"{scratch}/t", f"{scratch}/s", f"{scratch}/q")
+    loading.append_uploads(spark, raw, f"{scratch}/t", f"{scratch}/s", f"{scratch}/q")
     cols, rows = duck(folder, reference_sql("append_earnings_uploads"))
     assert diff(read_earnings_table(spark, f"{scratch}/t"), cols, rows) == ""
 
@@ -108,3 +109,52 @@ def test_upsert_latest_delivery_wins(spark):
         ("", D("5.00")), ("e1", D("200.00"))
     ]
     assert [c for c in uploads.upsert_earnings(core, raw).columns] == EARNINGS_COLUMNS
+
+
+def _gross(spark, path):
+    return sorted((r["earner_uuid"], r["gross_monthly_income"]) for r in read_earnings_table(spark, path).collect())
+
+
+def _merge(spark, scratch, *lines):
+    return loading.upsert_uploads(spark, spark.createDataFrame(list(lines), UPLOAD_SCHEMA), f"{scratch}/t", f"{scratch}/s", f"{scratch}/q")
+
+
+def test_a_merge_stopped_before_its_swap_never_undoes_a_later_one(spark, scratch, monkeypatch):
+    write_earnings_table(spark.createDataFrame([], tables.EARNINGS_SCHEMA), f"{scratch}/t")
+    first = [_line("a.csv", 2, "e1", "2026-03", "1"), _line("a.csv", 3, "e2", "2026-03", "1")]
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(loading, "replace_partitions", stop)
+        with pytest.raises(KeyboardInterrupt):
+            _merge(spark, scratch, *first)
+    assert _gross(spark, f"{scratch}/t") == []
+    _merge(spark, scratch, _line("b.csv", 2, "e1", "2026-03", "2"))
+    assert _gross(spark, f"{scratch}/t") == [("e1", D("2.00")), ("e2", D("1.00"))]
+    _merge(spark, scratch, _line("c.csv", 2, "e3", "2025-07", "3"))
+    assert _gross(spark, f"{scratch}/t") == [("e1", D("2.00")), ("e2", D("1.00")), ("e3", D("3.00"))]
+
+
+def test_a_corrected_file_of_the_same_name_is_merged(spark, scratch):
+    write_earnings_table(spark.createDataFrame([], tables.EARNINGS_SCHEMA), f"{scratch}/t")
+    _merge(spark, scratch, _line("a.csv", 2, "e1", "2026-03", "1"))
+    _merge(spark, scratch, _line("a.csv", 2, "e1", "2026-03", "5"))
+    assert _gross(spark, f"{scratch}/t") == [("e1", D("5.00"))]
+
+
+def test_a_partly_committed_file_is_appended_whole(spark, scratch):
+    lines = [_line("a.csv", n, f"e{n}", period, "1") for n, period in ((2, "2026-03"), (3, "2026-03"), (4, "2026-02"), (5, None))]
+    raw = spark.createDataFrame(lines, UPLOAD_SCHEMA)
+    write_earnings_table(spark.createDataFrame([], tables.EARNINGS_SCHEMA), f"{scratch}/t")
+    # What a stop during the commit leaves: rows of the file, and no entry for it.
+    append_earnings_rows(uploads.loaded_upload_rows(raw.where("line_no < 4"), keep_source=True), f"{scratch}/t", F.col("file_name"))
+    for _ in range(2):
+        loading.append_uploads(spark, raw, f"{scratch}/t", f"{scratch}/s", f"{scratch}/q")
+        assert [e for e, _ in _gross(spark, f"{scratch}/t")] == ["e2", "e3", "e4", "e5"]
+
+
+def test_a_file_without_a_period_has_no_first_one(spark):
+    row = uploads.upload_file_summary(spark.createDataFrame([_line("a.csv", 2, "e", "202603", "1")], UPLOAD_SCHEMA)).first()
+    assert (row["first_period"], row["last_period"]) == (None, None)

@@ -3,11 +3,13 @@ scale tables and on the copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 
 from tests.compare import diff, duck
 from umbral import jobs
-from umbral.reference_sql import available, reference_sql
+from umbral.reference_sql import RESULTS, available, reference_sql
 
 NAMES = [n for n in available() if hasattr(jobs, n)]
 ORDERED = {
@@ -18,11 +20,27 @@ ORDERED = {
 }
 
 
+@pytest.fixture(scope="module")
+def classified(spark, data_dir):
+    """Stored results of the classification by folder name, as views for the SQL that builds on them."""
+    stored = {}
+
+    def of(scale: str) -> dict[str, str]:
+        if scale not in stored:
+            out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+            stored[scale] = {name: f"{out}/{name}" for name in RESULTS}
+            for name, path in stored[scale].items():
+                getattr(jobs, name)(spark, f"{data_dir}/{scale}").write.parquet(path)
+        return stored[scale]
+
+    return of
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference(spark, data_dir, name, scale):
+def test_matches_reference(spark, data_dir, classified, name, scale):
     folder = f"{data_dir}/{scale}"
-    cols, rows = duck(folder, reference_sql(name))
+    cols, rows = duck(folder, reference_sql(name), **classified(scale))
     assert diff(getattr(jobs, name)(spark, folder), cols, rows) == ""
 
 
@@ -36,9 +54,9 @@ def test_matches_reference(spark, data_dir, name, scale):
         "report_presumptive_risk",
     ],
 )
-def test_fully_ordered_reports_keep_reference_order(spark, data_dir, name):
+def test_fully_ordered_reports_keep_reference_order(spark, data_dir, classified, name):
     folder = f"{data_dir}/sf0.01"
-    cols, rows = duck(folder, reference_sql(name))
+    cols, rows = duck(folder, reference_sql(name), **classified("sf0.01"))
     got = getattr(jobs, name)(spark, folder)
     key_cols = {
         "threshold_edge_cases": ["distance_to_threshold", "earner_uuid", "vehicle_category"],

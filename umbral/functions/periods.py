@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A well-formed period: four-digit year, dash, month 01 to 12, nothing else.
-MONTH_TEXT_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+MONTH_TEXT_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 
 def is_month_text(c: Column) -> Column:

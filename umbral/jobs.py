@@ -227,7 +227,7 @@ def append_earnings_uploads(spark: SparkSession, folder: str) -> DataFrame:
     out = job_dir(spark, "append_earnings_uploads", folder)
     write_earnings_table(_core(spark, folder), f"{out}/earnings")
     loading.append_uploads(
-        spark, tables.earnings_uploads(spark, folder), f"{out}/earnings", f"{out}/quarantine"
+        spark, tables.earnings_uploads(spark, folder), f"{out}/earnings", f"{out}/staging", f"{out}/quarantine"
     )
     return read_earnings_table(spark, f"{out}/earnings")
 
@@ -255,11 +255,15 @@ def restated_status_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reclassify_after_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return all_periods.reclassify_after_upsert(
-        _core(spark, folder),
-        tables.earnings_uploads(spark, folder),
-        tables.threshold_parameters(spark, folder),
-    )
+    """Merge the delivered files into the typed table, then classify again, and replace in the
+    stored results, only the periods they changed."""
+    out = job_dir(spark, "reclassify_after_upsert", folder)
+    core, raw, parameters = (read(spark, folder) for read in (tables.earnings_core, tables.earnings_uploads, tables.threshold_parameters))
+    write_earnings_table(core, f"{out}/earnings")
+    all_periods.classify_all_periods_job(spark, core, parameters, f"{out}/results")
+    loading.upsert_uploads(spark, raw, f"{out}/earnings", f"{out}/staging", f"{out}/quarantine")
+    merged = read_earnings_table(spark, f"{out}/earnings")
+    return all_periods.reclassify_periods(spark, merged, parameters, loading.applied_periods(raw), f"{out}/results")
 
 
 # --- the monthly run, views and exports -------------------------------------------------------

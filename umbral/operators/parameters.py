@@ -1,11 +1,8 @@
 """Attach the parameter set in force to each earnings row.
 
-The parameter table is a handful of named sets. When it is small (checked, at most
-``INLINE_LIMIT`` sets) its values are inlined as a ``CASE`` on the period text, so
-every row gets its parameters by a projection: no join, no shuffle, no broadcast.
-Beyond that bound the mapping goes through the distinct well-formed periods of the
-data, whose number is bounded by the calendar (at most 12 per year), and that small
-period-to-set mapping is broadcast.
+The named sets are read once and become one array constant of the query. Each row picks the
+set whose window covers its period, in a projection: no join, no shuffle, in batch and
+in streams alike, for any number of sets.
 """
 
 from __future__ import annotations
@@ -14,9 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from umbral.functions.periods import is_month_text
-from umbral.schema import MONEY, PARAMETER_COLUMNS, RATE
-
-INLINE_LIMIT = 64
+from umbral.schema import MONEY, PARAMETER_COLUMNS, PARAMETER_SCHEMA, RATE
 
 VALUE_COLUMNS = {
     "threshold_amount": MONEY,
@@ -35,54 +30,25 @@ def covers(period: Column, first: Column, last: Column) -> Column:
     return is_month_text(period) & (period >= first) & (last.isNull() | (period <= last))
 
 
-def _small_parameter_rows(parameters: DataFrame):
-    rows = parameters.select(*PARAMETER_COLUMNS).limit(INLINE_LIMIT + 1).collect()
-    return rows if len(rows) <= INLINE_LIMIT else None
-
-
-def _inline(earnings: DataFrame, rows) -> DataFrame:
-    period = F.col("period")
-    conditions = [
-        covers(period, F.lit(r["first_period"]), F.lit(r["last_period"]).cast("string"))
-        for r in rows
-    ]
-    hits = sum((F.when(c, F.lit(1)).otherwise(F.lit(0)) for c in conditions), F.lit(0))
-
-    def pick(value_of) -> Column:
-        chosen = None
-        for cond, row in zip(conditions, rows):
-            chosen = (F.when if chosen is None else chosen.when)(cond, value_of(row))
-        return chosen
-
-    attached = {"param_set": pick(lambda r: F.lit(r["param_set"]))}
-    for name, dtype in VALUE_COLUMNS.items():
-        attached[name] = pick(lambda r, n=name, d=dtype: F.lit(r[n]).cast(d))
-    return earnings.where(hits == 1).withColumns(attached)
-
-
-def _mapped(earnings: DataFrame, parameters: DataFrame) -> DataFrame:
-    months = earnings.select("period").where(is_month_text(F.col("period"))).distinct()
-    candidates = months.join(
-        F.broadcast(parameters),
-        covers(months["period"], parameters["first_period"], parameters["last_period"]),
-    )
-    single = (
-        candidates.groupBy("period")
-        .agg(F.count(F.lit(1)).alias("_sets"), F.max(F.struct(*PARAMETER_COLUMNS)).alias("_p"))
-        .where(F.col("_sets") == 1)
-        .select("period", *[F.col(f"_p.{c}").alias(c) for c in ["param_set", *VALUE_COLUMNS]])
-    )
-    return earnings.join(F.broadcast(single), "period")
+def set_constants(parameters: DataFrame) -> Column:
+    """The parameter sets as one array of structs. The table has a row for each set that people named."""
+    rows = parameters.select(*PARAMETER_COLUMNS).orderBy("param_set").collect()
+    types = {f.name: VALUE_COLUMNS.get(f.name, f.dataType).simpleString() for f in PARAMETER_SCHEMA.fields}
+    # As SQL text, which Spark folds into one constant.
+    value = lambda v: "NULL" if v is None else "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    sets = [", ".join(f"'{c}', CAST({value(row[c])} AS {kind})" for c, kind in types.items()) for row in rows]
+    none = ", ".join(f"'{c}', CAST(NULL AS {kind})" for c, kind in types.items())
+    return F.expr(f"array({', '.join(f'named_struct({s})' for s in sets)})" if sets else f"slice(array(named_struct({none})), 1, 0)")
 
 
 def attach_parameter_sets(earnings: DataFrame, parameters: DataFrame) -> DataFrame:
     """Rows whose period lies in exactly one window of ``parameters``, with that set's
     name (``param_set``) and values as columns. Other rows (NULL, malformed or
     uncovered periods, or periods covered twice) are left out; repeats stay."""
-    rows = _small_parameter_rows(parameters)
-    if rows is not None:
-        return _inline(earnings, rows)
-    return _mapped(earnings, parameters)
+    period = F.col("period")
+    in_force = F.filter(set_constants(parameters), lambda s: (period >= s["first_period"]) & (s["last_period"].isNull() | (period <= s["last_period"])))
+    found = earnings.where(is_month_text(period)).withColumn("_sets", in_force).where(F.size("_sets") == 1)
+    return found.withColumns({c: F.get("_sets", F.lit(0))[c] for c in ["param_set", *VALUE_COLUMNS]}).drop("_sets")
 
 
 def attach_official_parameters(earnings: DataFrame, parameters: DataFrame) -> DataFrame:

@@ -127,8 +127,9 @@ def upload_file_summary(raw: DataFrame) -> DataFrame:
 
 
 def _month_text(index: Column) -> Column:
-    """``yyyy-MM`` text of a month index (year * 12 + month)."""
-    return F.format_string("%04d-%02d", F.floor((index - 1) / 12).cast("int"), (index - 1) % 12 + 1)
+    """``yyyy-MM`` text of a month index (year * 12 + month); NULL for NULL."""
+    text = F.format_string("%04d-%02d", F.floor((index - 1) / 12).cast("int"), (index - 1) % 12 + 1)
+    return F.when(index.isNotNull(), text)
 
 
 def upsert_winners(raw: DataFrame) -> DataFrame:
@@ -176,7 +177,3 @@ def upsert_earnings(earnings: DataFrame, raw: DataFrame) -> DataFrame:
     key, the latest delivery winning; every other row unchanged."""
     return merge_winners(earnings, upsert_winners(raw))
 
-
-def append_earnings(earnings: DataFrame, raw: DataFrame) -> DataFrame:
-    """The earnings table followed by every loadable delivered line, nothing deduplicated."""
-    return earnings.select(*EARNINGS_COLUMNS).unionByName(loaded_upload_rows(raw))

@@ -5,25 +5,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from umbral.functions.periods import is_month_text
 from umbral.operators import audit, reports
-from umbral.operators.parameters import INLINE_LIMIT, VALUE_COLUMNS, covers
+from umbral.operators.parameters import covers, set_constants
 from umbral.operators.periods import ALL_PERIODS_COLUMNS, final_results_all_periods
 from umbral.operators.rules import ParamColumns, classify
 from umbral.operators.summaries import outcome_counts
-from umbral.operators.uploads import upsert_earnings, upsert_winners
-from umbral.params import DEFAULT_PERIOD, ThresholdParams
-from umbral.schema import EARNINGS_COLUMNS, FULL, PARAMETER_COLUMNS
-from umbral.sources.csv_io import write_report_csv, write_report_csv_by
+from umbral.operators.uploads import upsert_winners
+from umbral.params import DEFAULT_PERIOD
+from umbral.schema import EARNINGS_COLUMNS, FULL
+from umbral.sources.csv_io import count_csv_rows_by, write_report_csv, write_report_csv_by
 
 
 def write_results_by_period(results: DataFrame, path: str) -> None:
     """Write classified rows partitioned by period, replacing only the periods present
     in ``results`` (dynamic partition overwrite); a rerun leaves the same table."""
+    # Rows of a period go to few tasks, so that its folder gets few files.
     (
-        results.write.mode("overwrite")
+        results.hint("rebalance", "period")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("period")
         .parquet(path)
@@ -38,9 +38,12 @@ def classify_all_periods_job(
     spark: SparkSession, earnings: DataFrame, parameters: DataFrame, path: str
 ) -> DataFrame:
     """Classify every covered period, store the results by period and return the
-    stored table."""
-    write_results_by_period(final_results_all_periods(earnings, parameters), path)
-    return read_results_by_period(spark, path)
+    stored rows of those periods; periods of earlier runs stay stored."""
+    results = final_results_all_periods(earnings, parameters)
+    write_results_by_period(results, path)
+    # At most twelve periods a year.
+    periods = [r["period"] for r in results.select("period").distinct().collect()]
+    return read_results_by_period(spark, path).where(F.col("period").isin(periods))
 
 
 def with_thresholds(results: DataFrame, parameters: DataFrame) -> DataFrame:
@@ -61,10 +64,6 @@ def threshold_edge_cases_by_period(results: DataFrame, parameters: DataFrame) ->
     )
 
 
-# Upper bound on parameter sets compared side by side (each set is one more
-# classification of the period's rows).
-MAX_COMPARED_SETS = 1024
-
 SENSITIVITY_COLUMNS = [
     "param_set",
     "is_official",
@@ -80,53 +79,19 @@ SENSITIVITY_COLUMNS = [
 ]
 
 
-def _set_struct(row) -> F.Column:
-    return F.struct(
-        F.lit(row["param_set"]).alias("param_set"),
-        F.lit(bool(row["is_official"])).alias("is_official"),
-        *[F.lit(row[name]).cast(dtype).alias(name) for name, dtype in VALUE_COLUMNS.items()],
-    )
-
-
 def parameter_sensitivity(
     earnings: DataFrame, parameters: DataFrame, period: str = DEFAULT_PERIOD
 ) -> DataFrame:
     """Outcome counts of one period under every parameter set whose window covers it.
 
-    The covering sets are a handful of rows: they are read to the driver (size-checked)
-    and inlined as a literal array that each row of the period is exploded against,
-    so one scan classifies the rows under every set and a partial aggregation reduces
-    them to one row per set per task. More sets than the inline bound are split into
-    chunks of that size, one scan per chunk.
+    Each row of the period is exploded against the covering sets, so one scan classifies it
+    under every set, and a partial aggregation leaves one row per set and task.
     """
     covering = parameters.where(covers(F.lit(period), F.col("first_period"), F.col("last_period")))
-    rows = covering.select(*PARAMETER_COLUMNS).orderBy("param_set").limit(MAX_COMPARED_SETS + 1).collect()
-    if len(rows) > MAX_COMPARED_SETS:
-        raise ValueError(f"more than {MAX_COMPARED_SETS} parameter sets cover {period}")
     in_period = earnings.where(F.col("period") == F.lit(period))
-    out = None
-    for start in range(0, len(rows), INLINE_LIMIT):
-        chunk = rows[start : start + INLINE_LIMIT]
-        for row in chunk:
-            ThresholdParams.from_row(row)  # validates each set before it is used
-        expanded = in_period.withColumn("_set", F.explode(F.array(*[_set_struct(r) for r in chunk])))
-        expanded = expanded.select(*in_period.columns, "_set.*")
-        counted = (
-            classify(expanded, ParamColumns.from_columns())
-            .groupBy("param_set", "is_official")
-            .agg(*outcome_counts(expanded))
-        )
-        out = counted if out is None else out.unionByName(counted)
-    if out is None:
-        spark = earnings.sparkSession
-        return spark.createDataFrame([], _sensitivity_schema())
-    return out.select(*SENSITIVITY_COLUMNS)
-
-
-def _sensitivity_schema():
-    fields = [T.StructField("param_set", T.StringType()), T.StructField("is_official", T.BooleanType())]
-    fields += [T.StructField(c, T.LongType()) for c in SENSITIVITY_COLUMNS[2:]]
-    return T.StructType(fields)
+    expanded = in_period.withColumn("_set", F.explode(set_constants(covering))).select(*in_period.columns, "_set.*")
+    counted = classify(expanded, ParamColumns.from_columns()).groupBy("param_set", "is_official").agg(*outcome_counts(expanded))
+    return counted.select(*SENSITIVITY_COLUMNS)
 
 
 def restated_status_changes(
@@ -165,22 +130,17 @@ def restated_status_changes(
     )
 
 
-def touched_periods(raw: DataFrame) -> DataFrame:
-    """Distinct periods (exact text) that received an applied delivered line."""
-    return upsert_winners(raw).select("period").distinct()
-
-
-def reclassify_after_upsert(
-    earnings: DataFrame, raw: DataFrame, parameters: DataFrame
+def reclassify_periods(
+    spark: SparkSession, earnings: DataFrame, parameters: DataFrame, periods: list[str], path: str
 ) -> DataFrame:
-    """All-period classification of the merged table, for the periods that received
-    applied delivered lines only. Only well-formed periods can be classified, and
-    there are at most twelve of them per year, so that list is broadcast."""
-    merged = upsert_earnings(earnings, raw)
-    periods = touched_periods(raw).where(is_month_text(F.col("period")))
-    return final_results_all_periods(merged, parameters).join(
-        F.broadcast(periods), "period", "left_semi"
-    )
+    """Classify ``periods`` again, replace their stored results at ``path`` and return these.
+
+    The files of other periods are not touched. ``periods`` are well-formed months, at
+    most twelve a year.
+    """
+    chosen = F.col("period").isin(periods)
+    write_results_by_period(final_results_all_periods(earnings.where(chosen), parameters), path)
+    return read_results_by_period(spark, path).where(chosen)
 
 
 def export_audit_csvs_by_period(
@@ -190,11 +150,11 @@ def export_audit_csvs_by_period(
     out_dir: str,
 ) -> DataFrame:
     """The five audit exports of every period of ``results``, each with the period's own
-    parameter set, as ``<out_dir>/<file name>/period=<P>/part-*.csv``.
+    parameter set, as ``<out_dir>/period=<P>/report=<file name>/part-*.csv``.
 
-    Each report is one sorted write over all periods, partitioned by period with a
-    dynamic partition overwrite, so a rerun replaces exactly the periods present and
-    leaves others untouched. A period whose report is empty gets a header-only file.
+    Each report is one sorted write over all periods with a dynamic partition overwrite, so
+    a rerun replaces the periods present and leaves others untouched. A report that is
+    empty for a period is written as a header only, in place of any earlier rows.
     Returns one row per period and file with the data rows read back.
     """
     by = ("period",)
@@ -217,29 +177,14 @@ def export_audit_csvs_by_period(
     }
     # Months are bounded by the calendar, so this list is small.
     periods = [r["period"] for r in results.select("period").distinct().collect()]
-    counted = []
     for file_name, report in exports.items():
-        path = f"{out_dir}/{file_name}"
-        write_report_csv_by(report, path, "period")
-        text_schema = T.StructType(
-            [T.StructField(c, T.StringType()) for c in report.columns if c != "period"]
-            + [T.StructField("period", T.StringType())]
-        )
-        present = {
-            r["period"]: r["n"]
-            for r in spark.read.schema(text_schema)
-            .option("header", True)
-            .csv(path)
-            .where(F.col("period").isin(periods))
-            .groupBy("period")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .collect()
-        }
-        header_only = report.drop("period").limit(0)
-        for period in periods:
-            if period not in present:
-                write_report_csv(header_only, f"{path}/period={period}")
-        counted += [(p, file_name, int(present.get(p, 0))) for p in periods]
+        write_report_csv_by(report.withColumn("report", F.lit(file_name)), out_dir, "period", "report")
+        filled = {r["period"] for r in report.select("period").distinct().collect()}
+        for period in set(periods) - filled:
+            write_report_csv(report.drop("period").limit(0), f"{out_dir}/period={period}/report={file_name}")
+    counts = count_csv_rows_by(spark, out_dir, "period", "report").where(F.col("period").isin(periods))
+    found = {(r["period"], r["report"]): r["rows"] for r in counts.collect()}
+    counted = [(p, f, found.get((p, f), 0)) for p in periods for f in exports]
     return spark.createDataFrame(
         counted, "period string, file_name string, rows_written bigint"
     )

@@ -7,47 +7,44 @@ Three ways, all re-runnable after a stop:
 * :func:`upsert_uploads` keeps one current row per earner and period, the latest
   delivery winning, and rewrites only the touched period partitions.
 
+The table keeps lists, in its own folder, of the files loaded and the batches merged. A file
+or batch is listed only after its rows are committed, so a rerun tells finished work from
+work that a stop cut short. A merge that stopped before its swap is finished by whichever
+run comes next, before that run changes the table.
+
 Invalid lines are written to a quarantine table with their file name, line number,
 failing columns and first failing value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from umbral.functions.periods import is_month_text
 from umbral.operators.uploads import invalid_upload_rows, loaded_upload_rows, upsert_winners
 from umbral.schema import EARNINGS_COLUMNS
 from umbral.sources.earnings_store import (
     PARTITION,
     SOURCE,
     append_earnings_rows,
-    path_exists,
     period_key,
     read_stored,
+    remember,
+    remembered,
     replace_partitions,
     stored_layout,
-    touch,
     write_earnings_table,
 )
 
 
 def batch_fingerprint(raw: DataFrame) -> str:
-    """Order-independent identity of the set of delivered files in ``raw``.
-
-    Computed by a distributed aggregation (distinct file names, then count and
-    xor of their 64-bit hashes); only one small row reaches the driver.
-    """
-    row = (
-        raw.select("file_name")
-        .distinct()
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.coalesce(F.bit_xor(F.xxhash64("file_name")), F.lit(0)).alias("h"),
-        )
-        .first()
-    )
-    return f"{row['n']}-{row['h'] & 0xFFFFFFFFFFFFFFFF:016x}"
+    """Identity of the delivered lines, whatever their order: their number and the sum of their hashes."""
+    line = F.xxhash64(*raw.columns).cast("decimal(20,0)")
+    row = raw.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(line), F.lit(0)).alias("h")).first()
+    return f"{row['n']}-{int(row['h']) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
 def quarantine(raw: DataFrame, path: str) -> None:
@@ -59,20 +56,37 @@ def load_uploads(raw: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Replace the typed earnings table with every loadable line (no deduplication)."""
     quarantine(raw, quarantine_path)
     write_earnings_table(loaded_upload_rows(raw, keep_source=True), table_path, F.col("file_name"))
+    remember(raw.sparkSession, table_path, "files", raw.select("file_name").distinct())
 
 
-def append_uploads(spark: SparkSession, raw: DataFrame, table_path: str, quarantine_root: str) -> str:
+def append_uploads(
+    spark: SparkSession, raw: DataFrame, table_path: str, staging_root: str, quarantine_root: str
+) -> str:
     """Append the loadable lines of files the table does not hold yet.
 
-    Files already appended (recorded per row as ``source_file``) are skipped, so a
-    rerun after a stop never appends a file twice. Returns the batch fingerprint;
-    the batch's invalid lines go to ``<quarantine_root>/batch=<fingerprint>``.
+    Files listed as loaded are skipped. Rows of a file that is not listed come from a stop
+    during the commit; they are taken out before the file is appended again. Returns the
+    batch fingerprint; its invalid lines go to ``<quarantine_root>/batch=<fingerprint>``.
     """
-    present = read_stored(spark, table_path).select(SOURCE).where(F.col(SOURCE).isNotNull()).distinct()
-    fresh = raw.join(present, raw["file_name"] == present[SOURCE], "left_anti")
+    finish_merges(spark, table_path)
+    known = remembered(spark, table_path, "files")
+    fresh = raw.join(known, raw["file_name"] == known["name"], "left_anti")
+    files = fresh.select("file_name").distinct()
     fingerprint = batch_fingerprint(fresh)
     quarantine(fresh, f"{quarantine_root}/batch={fingerprint}")
-    append_earnings_rows(loaded_upload_rows(fresh, keep_source=True), table_path, F.col("file_name"))
+    current = read_stored(spark, table_path)
+    partly = current.where(F.col(SOURCE).isNotNull()).join(files, F.col(SOURCE) == F.col("file_name"), "left_semi")
+    keys = _keys(partly.select(PARTITION))
+    if keys:
+        whole = current.where(_in_partitions(keys)).join(files, F.col(SOURCE) == F.col("file_name"), "left_anti")
+        # The file's own rows go in with the swap, so that no partition is left without any.
+        again = loaded_upload_rows(fresh, keep_source=True).withColumn(SOURCE, F.col("file_name"))
+        in_keys = again.where(_in_partitions(keys, period_key(F.col("period"))))
+        stage_merge(spark, whole.select(*EARNINGS_COLUMNS, SOURCE).unionByName(in_keys.select(*EARNINGS_COLUMNS, SOURCE)), table_path, staging_root)
+        finish_merges(spark, table_path)
+    rest = loaded_upload_rows(fresh, keep_source=True).where(~_in_partitions(keys, period_key(F.col("period"))))
+    append_earnings_rows(rest, table_path, F.col("file_name"))
+    remember(spark, table_path, "files", files)
     return fingerprint
 
 
@@ -85,34 +99,61 @@ def upsert_uploads(
 ) -> str:
     """Merge delivered lines into the table in place, one current row per key.
 
-    The merged content of the touched partitions is first written completely to a
-    staging folder named by the batch fingerprint, then swapped in with a dynamic
-    partition overwrite; untouched partitions are never rewritten. If a stop
-    interrupts the swap, the rerun finds the completed staging and swaps it in again;
-    otherwise it recomputes, which gives the same table since applying the same
-    lines twice changes nothing.
+    Only the touched partitions are read and rewritten: their merged content is written
+    completely to a new staging folder, then swapped in. A batch that was merged before,
+    recognised by the content of its lines, changes nothing.
     """
+    finish_merges(spark, table_path)
     fingerprint = batch_fingerprint(raw)
-    staging = f"{staging_root}/batch={fingerprint}"
+    if remembered(spark, table_path, "batches").where(F.col("name") == fingerprint).count():
+        return fingerprint
     quarantine(raw, f"{quarantine_root}/batch={fingerprint}")
-    staged_ok = path_exists(spark, f"{staging}/_SUCCESS") and not path_exists(
-        spark, f"{staging}/_APPLIED"
-    )
-    if not staged_ok:
-        winners = upsert_winners(raw).withColumn(SOURCE, F.col("file_name"))
-        touched = winners.select(period_key(F.col("period")).alias("_key")).distinct()
-        current = read_stored(spark, table_path)
-        in_touched = current.join(
-            F.broadcast(touched), current[PARTITION].eqNullSafe(touched["_key"]), "left_semi"
-        )
-        merged = _merge_keeping_source(in_touched, winners)
-        stored_layout(merged).write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
-    staged = read_stored(spark, staging)
-    replace_partitions(staged, table_path)
-    touch(spark, f"{staging}/_APPLIED")
+    # Stored once: joined as a plain scan, whose skewed keys Spark can split.
+    winners_path = f"{staging_root}/winners-{uuid.uuid4().hex}"
+    upsert_winners(raw).withColumn(SOURCE, F.col("file_name")).write.parquet(winners_path)
+    winners = spark.read.parquet(winners_path)
+    keys = _keys(winners.select(period_key(F.col("period")).alias(PARTITION)))
+    in_touched = read_stored(spark, table_path).where(_in_partitions(keys))
+    stage_merge(spark, _merge_keeping_source(in_touched, winners), table_path, staging_root)
+    finish_merges(spark, table_path)
+    remember(spark, table_path, "files", raw.select("file_name").distinct())
+    remember(spark, table_path, "batches", spark.createDataFrame([(fingerprint,)], "name string"))
     return fingerprint
 
 
+def stage_merge(spark: SparkSession, merged: DataFrame, table_path: str, staging_root: str) -> None:
+    """Write new content for some partitions completely, then list it as ready to be swapped in."""
+    staging = f"{staging_root}/merge-{uuid.uuid4().hex}"
+    stored_layout(merged).write.partitionBy(PARTITION).parquet(staging)
+    remember(spark, table_path, "staged", spark.createDataFrame([(staging,)], "name string"))
+
+
+def finish_merges(spark: SparkSession, table_path: str) -> None:
+    """Swap in what is staged and not yet listed as swapped; a swap cut short is done again whole."""
+    staged, swapped = (remembered(spark, table_path, kind) for kind in ("staged", "swapped"))
+    for row in staged.join(swapped, "name", "left_anti").collect():  # at most the one merge that was stopped
+        replace_partitions(read_stored(spark, row["name"]), table_path)
+        remember(spark, table_path, "swapped", spark.createDataFrame([(row["name"],)], "name string"))
+
+
+def applied_periods(raw: DataFrame) -> list[str]:
+    """Well-formed periods, at most twelve a year, that a merge of these lines changes."""
+    months = upsert_winners(raw).select("period").where(is_month_text(F.col("period"))).distinct()
+    return sorted(r["period"] for r in months.collect())
+
+
+def _keys(partitions: DataFrame) -> list[str | None]:
+    """The distinct partition keys: one a month, and NULL."""
+    return [r[0] for r in partitions.distinct().collect()]
+
+
+def _in_partitions(keys: list[str | None], key: Column | None = None) -> Column:
+    """True for the partitions listed, never NULL; of the table, Spark reads no other."""
+    key = F.col(PARTITION) if key is None else key
+    named = key.isin([k for k in keys if k is not None])
+    return (key.isNotNull() & named) | (key.isNull() if None in keys else F.lit(False))
+
+
 def _merge_keeping_source(current: DataFrame, winners: DataFrame) -> DataFrame:
     """Rows whose key has no winner, plus the winners, each with its ``source_file``."""
     kept = current.join(

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,40 +112,15 @@ def export_reports(
     return out
 
 
-def report_row_counts(earnings: DataFrame, results: DataFrame) -> DataFrame:
-    """Rows each of the ten reports returns, from one aggregation over the results and
-    one count of the earnings table."""
-    r = results.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_distinct("imss_status_defense_position").alias("statuses"),
-        F.count_distinct("primary_strategy_scenario").alias("scenarios"),
-        F.count_if(F.col("primary_strategy_scenario") == SCENARIO_1).alias("iva"),
-        F.count_if(F.col("referral_defense_flag") == REFERRAL_CASE).alias("referrals"),
-        F.count_if(F.col("presumptive_risk_flag") == PRESUMPTIVE_RISK).alias("presumptive"),
-        F.count_if(F.col("iva_consistency_check") == ALERT).alias("tax_alerts"),
-    )
-    counts = {
-        "cleansed": "n",
-        "vehicle": "n",
-        "classification": "statuses",
-        "mapping": "scenarios",
-        "iva": "iva",
-        "referrals": "referrals",
-        "presumptive": "presumptive",
-        "tax_alerts": "tax_alerts",
-        "edge_cases": f"least(n, {reports.EDGE_CASE_LIMIT})",
-    }
-    stacked = ", ".join(f"'{k}', cast({v} as bigint)" for k, v in counts.items())
-    from_results = r.selectExpr(f"stack({len(counts)}, {stacked}) as (report, row_count)")
-    raw = earnings.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit("raw").alias("report"), "row_count"
-    )
-    exports = {s.name: s.export_file for s in REPORTS}
-    export_col = F.lit(None).cast("string")
-    for name, file_name in exports.items():
-        if file_name:
-            export_col = F.when(F.col("report") == name, F.lit(file_name)).otherwise(export_col)
-    return raw.unionByName(from_results).select("report", "row_count", export_col.alias("export_file"))
+def report_row_counts(earnings: DataFrame, results: DataFrame, params: ThresholdParams = DEFAULT_PARAMS) -> DataFrame:
+    """Rows that each of the ten reports returns, counted from the report itself."""
+    counts = [
+        spec.build(earnings, results, params)
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(spec.name).alias("report"), "row_count", F.lit(spec.export_file).cast("string").alias("export_file"))
+        for spec in REPORTS
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def monthly_threshold_run(
@@ -160,7 +136,7 @@ def monthly_threshold_run(
     results = classify_period_once(spark, earnings, out_dir, period, params)
     audit.publish_views(results)
     export_reports(spark, earnings, results, f"{out_dir}/exports", params)
-    return report_row_counts(earnings, results)
+    return report_row_counts(earnings, results, params)
 
 
 def run_named_report(

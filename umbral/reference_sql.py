@@ -2,8 +2,10 @@
 
 Each ``<name>.sql`` file lies beside the code of the query it describes. A file may
 start with ``-- uses: <other>`` lines; :func:`reference_sql` then prepends those
-relations as common table expressions, so every result is one standalone query over
-the base tables ``earnings_core``, ``earnings_uploads`` and ``threshold_parameters``.
+relations as common table expressions, so a result is one query over the base tables
+``earnings_core``, ``earnings_uploads`` and ``threshold_parameters``. What builds on the
+classification also reads its result, ``final_results`` or ``final_results_all_periods``,
+which the tests provide as a view; the rules themselves are tested by worked examples.
 """
 
 from __future__ import annotations
@@ -29,6 +31,14 @@ def _uses(text: str) -> list[str]:
     ]
 
 
+# Relations that are given, not stated in SQL.
+RESULTS = ("final_results", "final_results_all_periods")
+
+
+def needs_results(name: str) -> bool:
+    return any(dep in RESULTS or needs_results(dep) for dep in _uses(_text(name)))
+
+
 def available() -> list[str]:
     names = []
     for folder in _FOLDERS:
@@ -43,7 +53,7 @@ def reference_sql(name: str) -> str:
 
     def visit(n: str) -> None:
         for dep in _uses(_text(n)):
-            if dep not in order:
+            if dep not in order and dep not in RESULTS:
                 visit(dep)
                 order.append(dep)
 

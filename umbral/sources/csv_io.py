@@ -30,6 +30,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
         .option("inferSchema", False)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
+        .option("escape", '"')
         .csv(path)
     )
     unknown = [c for c in raw.columns if c not in columns]
@@ -78,39 +79,48 @@ def _plain_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_report_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
+# Values are written unchanged: white space kept, quotes doubled, NULL as an empty field.
+CSV_OPTIONS = {
+    "header": True,
+    "nullValue": "",
+    "emptyValue": '""',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def write_report_csv(df: DataFrame, path: str) -> str:
     """Write a report as headed CSV, replacing earlier output at ``path``.
 
     Sorted reports keep their order across the part files (range partitions are
-    written in order). ``single_file`` funnels the report through one task and is
-    meant for small reports only. An empty report is written as a header only.
+    written in order). An empty report is written as a header only.
     """
-    out = _plain_text(df)
-    if single_file:
-        out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).option("nullValue", "").option(
-        "emptyValue", '""'
-    ).csv(path)
+    _plain_text(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return path
 
 
-def write_report_csv_by(df: DataFrame, path: str, partition: str) -> str:
-    """Write a report as headed CSV partitioned by ``partition``, replacing only the
-    partition values present (dynamic partition overwrite). A report sorted with the
-    partition column first keeps its order within each partition folder."""
-    (
-        _plain_text(df)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .partitionBy(partition)
-        .csv(path)
-    )
+def write_report_csv_by(df: DataFrame, path: str, *partitions: str) -> str:
+    """Write a report as headed CSV partitioned by ``partitions``, replacing only the
+    partitions present (dynamic partition overwrite). A report sorted with the
+    partition columns first keeps its order within each folder."""
+    by = _plain_text(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    by.options(**CSV_OPTIONS).partitionBy(*partitions).csv(path)
     return path
 
 
+def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV output as text, with line breaks inside values."""
+    return spark.read.options(header=True, escape='"', multiLine=True, inferSchema=False).csv(path)
+
+
 def count_csv_rows(spark: SparkSession, path: str) -> DataFrame:
     """Data rows (header excluded) of a headed CSV output, as a one-row frame."""
-    return spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("rows"))
+    return read_report_csv(spark, path).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def count_csv_rows_by(spark: SparkSession, path: str, *partitions: str) -> DataFrame:
+    """Data rows of each partition of a CSV output; the columns may differ between partitions."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("first_value", *partitions)])
+    rows = spark.read.schema(schema).options(header=True, escape='"', multiLine=True).csv(path)
+    return rows.groupBy(*partitions).agg(F.count(F.lit(1)).alias("rows"))

@@ -37,9 +37,11 @@ def stored_layout(rows: DataFrame, source: Column | None = None) -> DataFrame:
     src = source if source is not None else F.lit(None).cast("string")
     if source is None and SOURCE in rows.columns:
         src = F.col(SOURCE)
-    return rows.select(
+    laid_out = rows.select(
         *EARNINGS_COLUMNS, src.alias(SOURCE), period_key(F.col("period")).alias(PARTITION)
     )
+    # Rows of a period go to few tasks, so that its folder gets few files.
+    return laid_out.hint("rebalance", PARTITION)
 
 
 def write_earnings_table(rows: DataFrame, path: str, source: Column | None = None) -> None:
@@ -91,8 +93,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(hadoop_path, True).close()
+def remember(spark: SparkSession, table: str, kind: str, names: DataFrame) -> None:
+    """Add ``names`` (one column) to a list kept inside the table's folder, which readers of the table skip.
+
+    Replacing the whole table removes its lists too.
+    """
+    names.toDF("name").write.mode("append").parquet(f"{table}/_{kind}")
+
+
+def remembered(spark: SparkSession, table: str, kind: str) -> DataFrame:
+    path = f"{table}/_{kind}"
+    reader = spark.read.schema("name string")
+    return reader.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], "name string")
+
