@@ -14,6 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
@@ -74,7 +75,8 @@ class BytePairEncoder:
 
     def __init__(self, ranks: bytes):
         tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.tokens = {rank: token for token, rank in tokens.items()}
+        of_rank = {rank: token for token, rank in tokens.items()}
+        self.tokens = pa.array([of_rank.get(rank) for rank in range(max(of_rank) + 1)], pa.binary())
         self.single = np.array([tokens[bytes([b])] for b in range(256)], np.int32)
         self.pairs = PairRanks(tokens)
         self.split = regex.compile(SPLIT)
@@ -84,8 +86,12 @@ class BytePairEncoder:
         """Ids of each text, as little-endian unsigned 32-bit integers."""
         return self.chunks.encode(texts)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """Bytes of each list of ids."""
+        tokens = self.tokens.take(lists.values)
+        if tokens.null_count:
+            raise IndexError("an id without a token")
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens), b"")
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         pieces = [[piece.encode() for piece in self.split.findall(chunk)] for chunk in chunks]
@@ -187,9 +193,9 @@ def bpe_decode(spark: SparkSession, ranks_file: str, ids: Column) -> Column:
     @F.arrow_udf(BinaryType())
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield pa.array([_encoder(ranks).decode(own.as_py() or []) for own in lists], pa.binary())
+            yield _encoder(ranks).decode(lists)
 
-    return decode(ids)
+    return decode(F.coalesce(ids, F.array().cast("array<int>")))
 
 
 def _shared_ranks(spark: SparkSession, ranks_file: str) -> Broadcast:
