@@ -7,13 +7,15 @@ from decimal import Decimal as D
 
 import pytest
 
-from umbral.schema import EARNINGS_COLUMNS
+from umbral.plans.loading import load_payout_files
+from umbral.schema import EARNINGS_COLUMNS, EARNINGS_SCHEMA
 from umbral.sources.csv_io import (
     MalformedAmountError,
     UnknownColumnError,
     read_earnings_csv,
     write_report_csv,
 )
+from umbral.sources.earnings_store import read_stored, write_earnings_table
 
 
 def _write(path, header, lines):
@@ -57,3 +59,27 @@ def test_export_plain_decimals_and_header_only(spark, scratch):
     write_report_csv(df.limit(0), f"{scratch}/empty")
     parts = [f for f in os.listdir(f"{scratch}/empty") if f.endswith(".csv")]
     assert [open(f"{scratch}/empty/{p}").read() for p in parts] == ["earner_uuid,amount\n"]
+
+
+def test_each_file_is_bound_by_its_own_header_and_loaded_once(spark, scratch):
+    os.makedirs(f"{scratch}/in/late files")
+    # Made-up deliveries: reordered and missing columns, a bad amount, an unknown column, a header alone.
+    files = {
+        "a.csv": 'earner_uuid,period,vehicle_category,gross_monthly_income\n e1 ,2026-03,"B, ""x""\ny",100\ne2,2026-03,A,"1,5"\n',
+        "late files/b 1.csv": "gross_monthly_income,earner_uuid,period\n7.005,e3,\n7.005,e3,\n",
+        "c.csv": "earner_uuid,note\ne4,x\n",
+        "d.csv": "earner_uuid\n",
+    }
+    for name, text in files.items():
+        with open(f"{scratch}/in/{name}", "w") as f:
+            f.write(text)
+    write_earnings_table(spark.createDataFrame([], EARNINGS_SCHEMA), f"{scratch}/t")
+    for _ in range(2):
+        load_payout_files(spark, f"{scratch}/in", f"{scratch}/t", f"{scratch}/s", f"{scratch}/q")
+        rows = read_stored(spark, f"{scratch}/t").select("source_file", "earner_uuid", "period", "vehicle_category", "gross_monthly_income").collect()
+        b = ("b 1.csv", "e3", None, None, D("7.01"))
+        assert sorted(map(tuple, rows)) == [("a.csv", " e1 ", "2026-03", 'B, "x"\ny', D("100.00")), b, b]
+    rejected = spark.read.parquet(f"{scratch}/q/rejected_files").collect()
+    assert [tuple(r) for r in rejected] == [("c.csv", ["note"])]
+    bad = spark.read.option("basePath", f"{scratch}/q").parquet(f"{scratch}/q/batch=*").collect()
+    assert [(r["file_name"], r["invalid_columns"]) for r in bad] == [("a.csv", ["gross_monthly_income"])]

@@ -99,6 +99,21 @@ def test_restated_and_reclassified_match_brute_force(spark, data_dir):
     got = {tuple(r) for r in jobs.restated_status_changes(spark, folder).collect()}
     assert got == want
 
+    sums = {}
+    for r in old:
+        sums.setdefault((r["earner_uuid"], r["period"]), []).append(r)
+    total = lambda own, c: sum((r[c] for r in own if r[c] is not None), Decimal(0)) if any(r[c] is not None for r in own) else None
+    minus = lambda a, b: None if a is None or b is None else a - b
+    deltas = set()
+    for key in sums.keys() & new.keys():
+        row = [*key, len(sums[key])]
+        for c in ("net_income_defense_position", "iva_withheld"):
+            before, after = total(sums[key], c), new[key][c]
+            row += [before, after, minus(after, before)]
+        deltas.add(tuple(row))
+    got = jobs.upload_restatement_deltas(spark, folder).collect()
+    assert {tuple(r) for r in got} == deltas and len(got) == len(deltas)
+
     ucols, urows = duck(folder, reference_sql("upsert_earnings_uploads"))
     merged = spark.createDataFrame(urows, EARNINGS_SCHEMA)
     touched = {r[cols.index("period")] for r in rows}

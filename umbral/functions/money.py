@@ -35,7 +35,7 @@ def null_token_to_null(c: Column) -> Column:
 
 
 def _stripped(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(" \t\n\x0b\f\r"))
 
 
 def is_valid_money_text(c: Column) -> Column:

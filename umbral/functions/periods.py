@@ -22,13 +22,15 @@ def month_index(c: Column) -> Column:
     )
 
 
+def month_text(index: Column) -> Column:
+    """``yyyy-MM`` text of a month index (year * 12 + month); NULL for NULL."""
+    text = F.format_string("%04d-%02d", F.floor((index - 1) / 12).cast("int"), (index - 1) % 12 + 1)
+    return F.when(index.isNotNull(), text)
+
+
 def next_month_text(c: Column) -> Column:
     """The calendar month after a well-formed period, as ``yyyy-MM`` text."""
-    idx = month_index(c)
-    nxt = idx + 1
-    year = F.floor((nxt - 1) / 12).cast("int")
-    month = (nxt - 1) % 12 + 1
-    return F.when(idx.isNotNull(), F.format_string("%04d-%02d", year, month))
+    return month_text(month_index(c) + 1)
 
 
 def utc_month_index(ts: Column) -> Column:

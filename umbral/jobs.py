@@ -160,6 +160,10 @@ def earner_status_months(spark: SparkSession, folder: str) -> DataFrame:
     return history.earner_status_months(_all(spark, folder))
 
 
+def earner_threshold_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return history.earner_threshold_streaks(_all(spark, folder))
+
+
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return history.status_transitions(_all(spark, folder))
 
@@ -193,6 +197,10 @@ def approx_distinct_earners_by_period(spark: SparkSession, folder: str) -> DataF
     return summaries.approx_distinct_earners_by_period(_core(spark, folder))
 
 
+def misspelled_upload_earners(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.misspelled_upload_earners(_core(spark, folder), tables.earnings_uploads(spark, folder))
+
+
 # --- delivered files ------------------------------------------------------------------------
 
 
@@ -254,6 +262,14 @@ def restated_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def upload_restatement_deltas(spark: SparkSession, folder: str) -> DataFrame:
+    return all_periods.upload_restatement_deltas(
+        _core(spark, folder),
+        tables.earnings_uploads(spark, folder),
+        tables.threshold_parameters(spark, folder),
+    )
+
+
 def reclassify_after_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the delivered files into the typed table, then classify again, and replace in the
     stored results, only the periods they changed."""

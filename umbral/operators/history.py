@@ -4,7 +4,8 @@ Every analysis first reduces rows to one row per earner and month with a partial
 aggregation (so the nil identifier, which holds a large share of rows, is combined
 on the map side), and only then orders an earner's months. After that reduction an
 earner has at most one row per calendar month, so the per-earner window is small
-whatever the data size.
+whatever the data size. Months and scenarios are aggregated as numbers, which keeps
+every aggregation hash-based.
 """
 
 from __future__ import annotations
@@ -12,8 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from umbral.functions.periods import month_index
-from umbral.schema import FULL, INDEPENDENT, TOTAL
+from umbral.functions.periods import month_index, month_text
+from umbral.schema import FULL, INDEPENDENT, SCENARIOS, TOTAL
+
+# Above any month index (year * 12 + month), to pack one beside another number.
+MONTHS = 1_000_000
 
 
 def earner_status_months(results: DataFrame) -> DataFrame:
@@ -21,7 +25,7 @@ def earner_status_months(results: DataFrame) -> DataFrame:
     period and total defense net."""
     per_month = (
         results.where(F.col("earner_uuid").isNotNull())
-        .groupBy("earner_uuid", "period")
+        .groupBy("earner_uuid", month_index(F.col("period")).alias("month"))
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("imss_status_defense_position") == FULL).alias("full"),
@@ -32,12 +36,41 @@ def earner_status_months(results: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("months"),
         F.sum("rows").cast("bigint").alias("total_rows"),
         F.sum("full").cast("bigint").alias("full_rows"),
-        F.min("period").alias("first_period"),
-        F.max("period").alias("last_period"),
+        month_text(F.min("month")).alias("first_period"),
+        month_text(F.max("month")).alias("last_period"),
         F.sum("net").cast(TOTAL).alias("net_defense_total"),
     )
 
 
+def earner_threshold_streaks(results: DataFrame) -> DataFrame:
+    """Per non-NULL earner, the longest run of calendar-consecutive fully insured months.
+
+    A month is fully insured if any of its rows is. Of equally long runs the latest counts;
+    without a fully insured month the length is 0 and both periods are NULL.
+    """
+    per_month = (
+        results.where(F.col("earner_uuid").isNotNull())
+        .groupBy("earner_uuid", month_index(F.col("period")).alias("month"))
+        .agg(F.max(F.col("imss_status_defense_position") == FULL).alias("full"))
+    )
+    # Within a run, the month and the number of full months so far rise together.
+    so_far = F.count_if(F.col("full")).over(Window.partitionBy("earner_uuid").orderBy("month"))
+    runs = (
+        per_month.withColumn("run", F.col("month") - so_far)
+        .groupBy("earner_uuid", "run")
+        .agg(F.count_if(F.col("full")).alias("length"), F.max(F.when(F.col("full"), F.col("month"))).alias("last"))
+    )
+    longest = runs.groupBy("earner_uuid").agg(F.max(F.col("length") * MONTHS + F.coalesce("last", F.lit(0))).alias("best"))
+    length = F.floor(F.col("best") / MONTHS).cast("int")
+    last = F.when(length > 0, F.col("best") % MONTHS).cast("int")
+    return longest.select(
+        "earner_uuid",
+        length.alias("longest_streak"),
+        month_text(last - length + 1).alias("streak_start"),
+        month_text(last).alias("streak_end"),
+    )
+
+
 def _with_next_month(per_month: DataFrame, *carried: str) -> DataFrame:
     """Pair each earner-month with the earner's next present month when it is the
     calendar month right after it."""
@@ -77,22 +110,25 @@ def scenario_transition_matrix(results: DataFrame) -> DataFrame:
 
     Only earner-months with exactly one row take part, since their scenario is single.
     """
+    names = F.array(*map(F.lit, SCENARIOS))
     per_month = (
         results.where(F.col("earner_uuid").isNotNull())
         .groupBy("earner_uuid", "period")
         .agg(
             F.count(F.lit(1)).alias("_rows"),
-            F.min("primary_strategy_scenario").alias("scenario"),
+            F.min(F.array_position(names, F.col("primary_strategy_scenario"))).cast("int").alias("scenario"),
         )
         .where(F.col("_rows") == 1)
     )
-    return (
+    moves = (
         _with_next_month(per_month, "scenario")
-        .groupBy(
-            F.col("period").alias("from_period"),
-            F.col("_next_period").alias("to_period"),
-            F.col("scenario").alias("from_scenario"),
-            F.col("_next_scenario").alias("to_scenario"),
-        )
+        .groupBy("period", "_next_period", "scenario", "_next_scenario")
         .agg(F.count(F.lit(1)).alias("earners"))
     )
+    return moves.select(
+        F.col("period").alias("from_period"),
+        F.col("_next_period").alias("to_period"),
+        F.element_at(names, F.col("scenario")).alias("from_scenario"),
+        F.element_at(names, F.col("_next_scenario")).alias("to_scenario"),
+        "earners",
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from umbral.schema import EARNINGS_COLUMNS
@@ -62,3 +62,19 @@ def fallback_category_rows(earnings: DataFrame) -> DataFrame:
         )
         .withColumn("char_length", F.char_length("vehicle_category"))
     )
+
+
+def identifier_digits(text: Column) -> Column:
+    """The first 32 hexadecimal digits that only hyphens part, in lower case and without these; NULL if there are none."""
+    found = F.regexp_extract(text, r"(?:[0-9a-fA-F]-*){32}", 0)
+    return F.nullif(F.lower(F.translate(found, "-", "")), F.lit(""))
+
+
+def misspelled_upload_earners(earnings: DataFrame, raw: DataFrame) -> DataFrame:
+    """Delivered earner identifiers unknown to the table that have the digits of a loaded one,
+    with the delivered lines they stand in: a merge would enter the same worker twice."""
+    loaded = earnings.where(F.col("earner_uuid").isNotNull()).select("earner_uuid").distinct()
+    delivered = raw.where(F.col("earner_uuid").isNotNull()).groupBy("earner_uuid").agg(F.count(F.lit(1)).alias("line_rows"))
+    unknown = delivered.join(loaded, "earner_uuid", "left_anti").withColumn("digits", identifier_digits(F.col("earner_uuid")))
+    known = loaded.select(F.col("earner_uuid").alias("loaded_earner_uuid"), identifier_digits(F.col("earner_uuid")).alias("digits"))
+    return unknown.join(known, "digits").select(F.col("earner_uuid").alias("upload_earner_uuid"), "loaded_earner_uuid", "line_rows")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from umbral.functions.money import is_valid_money_text, money_from_text, null_token_to_null
-from umbral.functions.periods import is_month_text, month_index, utc_month_index
+from umbral.functions.periods import is_month_text, month_index, month_text, utc_month_index
 from umbral.schema import EARNINGS_COLUMNS, MONEY_COLUMNS, UPLOAD_META_COLUMNS
 
 TEXT_COLUMNS = [c for c in EARNINGS_COLUMNS if c not in MONEY_COLUMNS]
@@ -121,17 +121,11 @@ def upload_file_summary(raw: DataFrame) -> DataFrame:
         (F.sum("_copies") - F.count(F.lit(1))).cast("bigint").alias("repeated_lines"),
         F.count_if(F.col("_invalid")).alias("invalid_lines"),
         F.count_if(F.col("_late")).alias("late_lines"),
-        _month_text(F.min("_first")).alias("first_period"),
-        _month_text(F.max("_last")).alias("last_period"),
+        month_text(F.min("_first")).alias("first_period"),
+        month_text(F.max("_last")).alias("last_period"),
     )
 
 
-def _month_text(index: Column) -> Column:
-    """``yyyy-MM`` text of a month index (year * 12 + month); NULL for NULL."""
-    text = F.format_string("%04d-%02d", F.floor((index - 1) / 12).cast("int"), (index - 1) % 12 + 1)
-    return F.when(index.isNotNull(), text)
-
-
 def upsert_winners(raw: DataFrame) -> DataFrame:
     """One row per (earner_uuid, period) among loadable lines with both keys non-NULL:
     the latest received, then greatest file name, then greatest line number.

@@ -3,7 +3,7 @@ what-if comparisons across parameter sets."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from umbral.operators import audit, reports
@@ -13,7 +13,7 @@ from umbral.operators.rules import ParamColumns, classify
 from umbral.operators.summaries import outcome_counts
 from umbral.operators.uploads import upsert_winners
 from umbral.params import DEFAULT_PERIOD
-from umbral.schema import EARNINGS_COLUMNS, FULL
+from umbral.schema import EARNINGS_COLUMNS, FULL, TOTAL
 from umbral.sources.csv_io import count_csv_rows_by, write_report_csv, write_report_csv_by
 
 
@@ -94,33 +94,67 @@ def parameter_sensitivity(
     return counted.select(*SENSITIVITY_COLUMNS)
 
 
-def restated_status_changes(
-    earnings: DataFrame, raw: DataFrame, parameters: DataFrame
+def _restated(
+    earnings: DataFrame, raw: DataFrame, parameters: DataFrame, old: list[Column], new: list[Column]
 ) -> DataFrame:
-    """Earner-months whose defense status changes when the winning delivered line
-    replaces the loaded rows.
+    """Classified earner-months that have loaded rows and a winning delivered line: the
+    aggregates ``old`` of the loaded rows and the columns ``new`` of the winner.
 
     Old rows are reduced to one row per key with a partial aggregation before the
     join, so both join sides hold one row per key and no key can be skewed.
     """
-    old = (
-        final_results_all_periods(earnings, parameters)
-        .groupBy("earner_uuid", "period")
-        .agg(
-            F.count(F.lit(1)).alias("old_rows"),
-            F.count_if(F.col("imss_status_defense_position") == FULL).alias("old_full_rows"),
-        )
+    loaded = final_results_all_periods(earnings, parameters).groupBy("earner_uuid", "period").agg(*old)
+    winners = final_results_all_periods(upsert_winners(raw).select(*EARNINGS_COLUMNS), parameters)
+    return loaded.join(winners.select("earner_uuid", "period", *new), ["earner_uuid", "period"])
+
+
+def upload_restatement_deltas(
+    earnings: DataFrame, raw: DataFrame, parameters: DataFrame
+) -> DataFrame:
+    """Per restated earner-month, how the winning delivered line changes the defense net
+    income and the withheld VAT of the loaded rows, whose amounts are added up.
+
+    Amounts are NULL when all loaded ones are; a change is NULL when either side is.
+    """
+    net, iva = F.col("net_income_defense_position"), F.col("iva_withheld")
+    both = _restated(
+        earnings,
+        raw,
+        parameters,
+        [F.count(F.lit(1)).alias("old_rows"), F.sum(net).cast(TOTAL).alias("old_net_defense"), F.sum(iva).cast(TOTAL).alias("old_iva_withheld")],
+        [net.alias("new_net_defense"), iva.alias("new_iva_withheld")],
     )
-    new = final_results_all_periods(upsert_winners(raw).select(*EARNINGS_COLUMNS), parameters).select(
+    change = lambda what: (F.col(f"new_{what}") - F.col(f"old_{what}")).cast(TOTAL).alias(f"{what}_change")
+    return both.select(
         "earner_uuid",
         "period",
-        F.col("net_income_defense_position").alias("new_net_income_defense_position"),
-        F.col("imss_status_defense_position").alias("new_status"),
+        "old_rows",
+        "old_net_defense",
+        "new_net_defense",
+        change("net_defense"),
+        "old_iva_withheld",
+        "new_iva_withheld",
+        change("iva_withheld"),
+    )
+
+
+def restated_status_changes(
+    earnings: DataFrame, raw: DataFrame, parameters: DataFrame
+) -> DataFrame:
+    """Earner-months whose defense status changes when the winning delivered line
+    replaces the loaded rows."""
+    status = F.col("imss_status_defense_position")
+    both = _restated(
+        earnings,
+        raw,
+        parameters,
+        [F.count(F.lit(1)).alias("old_rows"), F.count_if(status == FULL).alias("old_full_rows")],
+        [F.col("net_income_defense_position").alias("new_net_income_defense_position"), status.alias("new_status")],
     )
     changed = ((F.col("new_status") == FULL) & (F.col("old_full_rows") < F.col("old_rows"))) | (
         (F.col("new_status") != FULL) & (F.col("old_full_rows") > 0)
     )
-    return old.join(new, ["earner_uuid", "period"]).where(changed).select(
+    return both.where(changed).select(
         "earner_uuid",
         "period",
         "old_rows",

@@ -38,6 +38,7 @@ from umbral.sources.earnings_store import (
     stored_layout,
     write_earnings_table,
 )
+from umbral.sources.payout_files import read_payout_files
 
 
 def batch_fingerprint(raw: DataFrame) -> str:
@@ -90,6 +91,22 @@ def append_uploads(
     return fingerprint
 
 
+def load_payout_files(
+    spark: SparkSession, path: str, table_path: str, staging_root: str, quarantine_root: str, name: Column | None = None
+) -> str:
+    """Append the headed CSV files under ``path`` that the table does not hold yet.
+
+    Files with unknown columns are listed in ``<quarantine_root>/rejected_files``; invalid
+    lines are set aside, and ``name`` is read, as :func:`append_uploads` and
+    :func:`read_payout_files` say.
+    """
+    lines, rejected = read_payout_files(spark, path, name)
+    rejected.write.mode("overwrite").parquet(f"{quarantine_root}/rejected_files")
+    parsed = f"{staging_root}/lines-{uuid.uuid4().hex}"
+    lines.write.parquet(parsed)  # the files are parsed once
+    return append_uploads(spark, spark.read.schema(lines.schema).parquet(parsed), table_path, staging_root, quarantine_root)
+
+
 def upsert_uploads(
     spark: SparkSession,
     raw: DataFrame,
