@@ -11,6 +11,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -76,8 +77,9 @@ def test_bpe_equals_the_library_on_any_text():
     rnd = random.Random(7)
     texts = [t or "" for _, t in TEXTS] + ["don't 's", "ab" * 900, "".join(rnd.choice("abcdehst") for _ in range(3000))]
     texts += ["".join(rnd.choice(" \n\tab's1.é,|*") for _ in range(rnd.randint(0, 60))) for _ in range(1000)]
+    texts += ["".join(rnd.choice("  \n\n\t\u3000\x1fab.") for _ in range(rnd.randint(0, 12))) for _ in range(3000)]
     own = BytePairEncoder(ranks)
-    assert [np.frombuffer(x, "<u4").tolist() for x in own.encode(texts)] == [plain.encode_ordinary(t) for t in texts]
+    assert [np.frombuffer(x, "<u4").tolist() for x in own.encode(pa.array(texts))] == [plain.encode_ordinary(t) for t in texts]
 
 
 def test_bpe_decodes_to_the_same_bytes(spark, docs, empty):

@@ -82,8 +82,8 @@ class BytePairEncoder:
         self.split = regex.compile(SPLIT)
         self.chunks = ChunkEncoder(self._encode_chunks)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text, as little-endian unsigned 32-bit integers."""
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text, null counting as empty, as little-endian unsigned 32-bit integers."""
         return self.chunks.encode(texts)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
@@ -181,7 +181,7 @@ def bpe_encode(spark: SparkSession, ranks_file: str, text: Column) -> Column:
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield id_lists(_encoder(ranks).encode([t or "" for t in texts.to_pylist()]))
+            yield id_lists(_encoder(ranks).encode(texts))
 
     return encode(text)
 

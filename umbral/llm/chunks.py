@@ -1,8 +1,8 @@
 """Encode texts piecewise, so that a word that was encoded before is only looked up.
 
-The split pattern of byte-level tokenizers always starts a new piece at a single space
-between two other characters. Texts can therefore be cut there, encoded part by part and
-joined again, with the same ids as in one go.
+The split pattern of byte-level tokenizers starts a new piece at a space or line end, unless it
+belongs to a longer run of white space. Texts can therefore be cut there, encoded part by part
+and joined again, with the same ids as in one go.
 """
 
 from __future__ import annotations
@@ -10,77 +10,74 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+# Runs that the pattern keeps together: of three or more, and of two at the end of a text.
+_SPACE = r"[\t-\r\x1c-\x20\x{85}\p{Z}]"
+_RUN = rf"{_SPACE}{{3}}|{_SPACE}{{2}}$"
+_LONE_SPACE = re.compile(r"(?<=\S)(?=[ \n]\S)")
 LONGEST_KEPT = 64
-AT_ONCE = 1 << 21  # characters, which bounds the memory for a group of texts
-# Signs that form a piece of their own behind letters.
+AT_ONCE = 1 << 22  # bytes, which bounds the memory for a group of texts
+# Signs that form a piece of their own behind letters and digits.
 MARKS = ".,;:!?*$%&#|"
 
 
-def _edged(part: str) -> bool:
-    return not part or part.strip() != part
-
-
 class ChunkEncoder:
-    """Keeps the ids of up to ``limit`` chunks, as little-endian unsigned 32-bit integers.
+    """Keeps the ids of recent parts, up to about twice ``limit``, as little-endian unsigned 32-bit integers.
 
     ``encode_new`` turns a list of texts into a list of such byte strings.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], limit: int = 1_000_000):
-        self.encode_new, self.limit, self.known = encode_new, limit, {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        out, group, size = [], [], 0
-        for text in texts:
-            group.append(text)
-            size += len(text)
-            if size >= AT_ONCE:
-                out += self._encode_group(group)
-                group, size = [], 0
-        return out + self._encode_group(group) if group else out
-
-    def _encode_group(self, texts: list[str]) -> list[bytes]:
-        cut = [text.split(" ") for text in texts]
-        # A part with white space at an edge, or an empty one, shows a place where a text must not be cut.
-        uncut = {part for part in set().union(*cut) - self.known.keys() if _edged(part)}
-        if uncut:
-            cut = [parts if uncut.isdisjoint(parts) else _LONE_SPACE.split(" ".join(parts)) for parts in cut]
-        cut = [(parts[0], parts[1:]) for parts in cut]
-        new = set().union(*[parts for _, parts in cut])
-        firsts = self.encode_new([first for first, _ in cut])
-        known = self.known
-        fresh = [part for part in new if part not in known]
-        if len(known) + len(fresh) > self.limit:
-            known = self.known = {}
-            fresh = list(new)
-        ids = self._encode_parts(fresh)
-        known.update((part, of) for part, of in ids.items() if len(part) <= LONGEST_KEPT and not _edged(part))
-        if any(part not in known for part in ids):
-            known = ChainedLookup(ids, known)
-        look_up = known.__getitem__
-        return [first + b"".join(map(look_up, parts)) for first, (_, parts) in zip(firsts, cut, strict=True)]
-
-    def _encode_parts(self, parts: list[str]) -> dict[str, bytes]:
-        """Ids of each part with a space before it. A word and the marks behind it are looked up apart."""
-        bodies = {part: part.rstrip(MARKS) for part in parts}
-        marked = {part: body for part, body in bodies.items() if body != part and body.isalpha()}
-        words = list({marked.get(part, part) for part in parts}.difference(self.known.keys() & set(marked.values())))
-        tails = list({part[len(body) :] for part, body in marked.items()})
-        ids = dict(zip(words, self.encode_new([f" {word}" for word in words]), strict=True))
-        of_tail = dict(zip(tails, self.encode_new(tails), strict=True))
-        for part, body in marked.items():
-            ids[part] = (ids[body] if body in ids else self.known[body]) + of_tail[part[len(body) :]]
-        return ids
-
-
-class ChainedLookup(dict):
-    """Looks in a second mapping for what the first lacks."""
-
-    def __init__(self, first: dict, second: dict):
-        super().__init__(first)
-        self.second = second
-
-    def __missing__(self, key):
-        return self.second[key]
+    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], limit: int = 500_000):
+        self.encode_new, self.limit, self.known, self.older = encode_new, limit, {}, {}
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text; null counts as empty."""
+        texts = pc.fill_null(texts, "")
+        group = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // AT_ONCE
+        edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+        return [ids for a, z in zip(edges, edges[1:], strict=False) if a < z for ids in self._encode_group(texts[a:z])]
+
+    def _encode_group(self, texts: pa.Array) -> list[bytes]:
+        # A private-use character that no text has marks the cuts.
+        sign = next(c for c in map(chr, range(0xF0000, 0xFFFFE)) if not pc.any(pc.match_substring(texts, c)).as_py())
+        cut = pc.replace_substring(pc.replace_substring(texts, " ", f"{sign} "), "\n", f"{sign}\n")
+        runs = pc.match_substring_regex(texts, _RUN)
+        if pc.any(runs).as_py():
+            careful = [_LONE_SPACE.sub(sign, text) for text in texts.filter(runs).to_pylist()]
+            cut = pc.replace_with_mask(cut, runs, pa.array(careful, texts.type))
+        parts = pc.split_pattern(cut, sign)
+        codes = parts.flatten().dictionary_encode()
+        ids = pa.array(self._ids(codes.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(parts.offsets, ids.take(codes.indices)), b"").to_numpy(zero_copy_only=False).tolist()
+
+    def _ids(self, parts: list[str]) -> list[bytes]:
+        """Ids of different parts. A word and the marks behind it are looked up apart."""
+        out = list(map(self.known.get, parts))
+        new = {part: self.older.get(part) for part, ids in zip(parts, out, strict=True) if ids is None}
+        if not new:
+            return out
+        fresh = [part for part, ids in new.items() if ids is None]
+        bodies = {part: part.rstrip(MARKS) for part in fresh}
+        marked = {part: body for part, body in bodies.items() if body != part and body[-1:].isalnum()}
+        plain = [part for part in fresh if part not in marked]
+        new.update(zip(plain, self.encode_new(plain), strict=True))
+        self._keep({part: ids for part, ids in new.items() if ids is not None})
+        if marked:
+            tails = {part: part[len(body) :] for part, body in marked.items()}
+            of = {}
+            for pieces in (set(marked.values()), set(tails.values())):
+                pieces = list(pieces)
+                of.update(zip(pieces, self._ids(pieces), strict=True))
+            whole = {part: of[body] + of[tails[part]] for part, body in marked.items()}
+            new.update(whole)
+            self._keep(whole)
+        return [new[part] if ids is None else ids for part, ids in zip(parts, out, strict=True)]
+
+    def _keep(self, ids: dict[str, bytes]) -> None:
+        if len(self.known) + len(ids) > self.limit:
+            self.known, self.older = {}, self.known
+        self.known.update((part, own) for part, own in ids.items() if len(part) <= LONGEST_KEPT)

@@ -134,7 +134,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None =
             if writer is None:
                 name, stream = new_file(folder, ".tokens")
                 writer, part = PlaneWriter(stream), batch["part"][0].as_py()
-            for key, ids in zip(batch["id"].to_pylist(), _encoder(tokenizer).encode(batch["text"].to_pylist()), strict=True):
+            for key, ids in zip(batch["id"].to_pylist(), _encoder(tokenizer).encode(batch["text"]), strict=True):
                 writer.add(key, ids + end)
         if writer:
             yield pa.RecordBatch.from_pydict({"part": [part], "file": [name], "n_ids": [writer.close()]})
