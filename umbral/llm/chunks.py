@@ -20,7 +20,7 @@ _SPACE = r"[\t-\r\x1c-\x20\x{85}\p{Z}]"
 _RUN = rf"{_SPACE}{{3}}|{_SPACE}{{2}}$"
 _LONE_SPACE = re.compile(r"(?<=\S)(?=[ \n]\S)")
 LONGEST_KEPT = 64
-AT_ONCE = 1 << 22  # bytes, which bounds the memory for a group of texts
+AT_ONCE = 1 << 21  # bytes, which bounds the memory for a group of texts
 # Signs that form a piece of their own behind letters and digits.
 MARKS = ".,;:!?*$%&#|"
 
