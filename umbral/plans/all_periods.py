@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from umbral.functions.periods import is_month_text
 from umbral.operators import audit, reports
 from umbral.operators.parameters import covers, set_constants
 from umbral.operators.periods import ALL_PERIODS_COLUMNS, final_results_all_periods
@@ -100,10 +101,14 @@ def _restated(
     """Classified earner-months that have loaded rows and a winning delivered line: the
     aggregates ``old`` of the loaded rows and the columns ``new`` of the winner.
 
-    Old rows are reduced to one row per key with a partial aggregation before the
+    Loaded rows of months without delivered lines are left out before they are classified.
+    The others are reduced to one row per key with a partial aggregation before the
     join, so both join sides hold one row per key and no key can be skewed.
     """
-    loaded = final_results_all_periods(earnings, parameters).groupBy("earner_uuid", "period").agg(*old)
+    # Well-formed months, at most twelve a year, so they are broadcast.
+    delivered = raw.select("period").where(is_month_text(F.col("period"))).distinct()
+    concerned = earnings.join(F.broadcast(delivered), "period", "left_semi")
+    loaded = final_results_all_periods(concerned, parameters).groupBy("earner_uuid", "period").agg(*old)
     winners = final_results_all_periods(upsert_winners(raw).select(*EARNINGS_COLUMNS), parameters)
     return loaded.join(winners.select("earner_uuid", "period", *new), ["earner_uuid", "period"])
 
