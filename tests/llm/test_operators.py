@@ -170,6 +170,16 @@ def test_lines_in_another_order_and_short_ones_stay(spark):
     assert texts == {1: rows[0][1], 2: c, 3: rows[2][1]}
 
 
+def test_passage_goes_though_other_documents_have_its_lines_earlier(spark):
+    short = [words(k, 8) for k in range(30, 36)]
+    a, b, c = (words(k, 20) for k in (21, 22, 23))
+    rows = [(k, f"{line}\n{words(40 + k, 20)}") for k, line in enumerate(short[::2])]
+    rows += [(10, "\n".join(short)), (11, "\n".join([words(50, 20), *short, words(51, 20)])), (12, "\n".join(short))]
+    rows += [(20, f"{a}\n{b}\n{c}"), (21, f"{c}\n{a}\n{b}"), (22, f"{c}\n{a}\n{b}")]
+    texts = {r[0]: r[1] for r in drop_shared_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).select("doc_id", "text").collect()}
+    assert texts == dict(rows) | {11: f"{words(50, 20)}\n{words(51, 20)}", 12: "", 21: c, 22: ""}
+
+
 def test_order_fingerprint_follows_order_and_copies(spark):
     text = words(1, 200)
     half = text.split()

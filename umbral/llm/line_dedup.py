@@ -1,17 +1,22 @@
 """Delete passages that a document shares with an earlier one, by aligning their lines.
 
-Each line is linked to the earliest document that holds it, so a line shared by many documents
-costs as many links, not pairs of all. The lines that a document shares with one earlier
-document are aligned by patience: those that occur once in both form the longest sequence in
-the same order, then repeated lines fill the gaps. Of the aligned lines, blocks that stand
-together in both documents and are long enough to be rare are deleted from the later one.
+A run is as few consecutive lines as reach a number of words that makes them rare, counted from
+each line forwards and backwards. Whatever longer passage two documents share consists of such
+runs. Each run is linked to the earliest document that holds it, so a run shared by many
+documents costs as many links, not pairs of all. The runs that a document shares with one
+earlier document are aligned by patience: those that occur once in both form the longest
+sequence in the same order, then repeated runs fill the gaps. The lines of the aligned runs are
+deleted from the later document.
+
+The whole text counts as a run too, so that a copy goes even if an earlier document has its
+lines in another order.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import defaultdict
-from itertools import count
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -21,20 +26,41 @@ from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, S
 
 from umbral.llm.common import stored, text_or_empty
 
-LINES = ArrayType(StructType([StructField("key", BinaryType()), StructField("line", IntegerType()), StructField("at", IntegerType()), StructField("words", IntegerType()), StructField("once", BooleanType())]))
+RUNS = ArrayType(StructType([StructField("key", BinaryType()), StructField("at", IntegerType()), StructField("once", BooleanType()), StructField("lines", ArrayType(IntegerType()))]))
+TYPE = pa.list_(pa.struct({"key": pa.binary(), "at": pa.int32(), "once": pa.bool_(), "lines": pa.list_(pa.int32())}))
+WHOLE = -1  # place of the run that is the whole text: before all others
 
 
-def line_keys(text: str) -> list[dict]:
-    """A row for each line with words: ``key`` (128-bit hash of the words and of how often the line came before),
-    ``line`` (its number), ``at`` (its number without blank lines), ``words``, ``once`` (it does not recur)."""
+def shortest_runs(words: list[int], least_words: int) -> list[tuple[int, int]]:
+    """First line and end of each shortest run of ``least_words`` that starts or ends with a line, given the lines' ``words``."""
+    total = [0, *accumulate(words)]
+    runs = set()
+    for i in range(len(words)):
+        end = bisect_left(total, total[i] + least_words)
+        if end <= len(words):
+            runs.add((i, end))
+        start = bisect_right(total, total[i + 1] - least_words) - 1
+        if start >= 0:
+            runs.add((start, i + 1))
+    return sorted(runs)
+
+
+def run_keys(text: str, least_words: int) -> list[dict]:
+    """A row for each run of lines with words: ``key`` (128-bit hash of the lines and of how often the run came before),
+    ``at`` (its place, rising from run to run), ``once`` (it does not recur), ``lines`` (their numbers)."""
     cut = [(n, line.split()) for n, line in enumerate(text.split("\n"))]
     lines = [(n, " ".join(words).encode(), len(words)) for n, words in cut if words]
-    seen, rows = defaultdict(int), []
-    for at, (n, line, words) in enumerate(lines):
-        before = seen[line]
-        seen[line] += 1
-        rows.append({"key": xxhash.xxh3_128_digest(line, seed=before), "line": n, "at": at, "words": words})
-    return [row | {"once": seen[line] == 1} for row, (_, line, _) in zip(rows, lines, strict=True)]
+    # No shortest run lies inside another one with lines to spare on both sides, so start and end together order them.
+    runs = [(start + end, start, end) for start, end in shortest_runs([words for _, _, words in lines], least_words)]
+    if runs:
+        runs.append((WHOLE, 0, len(lines)))
+    seen, rows = Counter(), []
+    for at, start, end in runs:
+        run = (at == WHOLE, xxhash.xxh3_128_digest(b"\n".join(line for _, line, _ in lines[start:end])))
+        key = xxhash.xxh3_128_digest(run[1], seed=2 * seen[run] + run[0])
+        seen[run] += 1
+        rows.append((run, {"key": key, "at": at, "lines": [n for n, _, _ in lines[start:end]]}))
+    return [row | {"once": seen[run] == 1} for run, row in rows]
 
 
 def longest_in_order(matches: list[tuple[int, int]]) -> list[int]:
@@ -51,27 +77,21 @@ def longest_in_order(matches: list[tuple[int, int]]) -> list[int]:
     return chain[::-1]
 
 
-def common_blocks(matches: list[dict], least_words: int) -> list[int]:
-    """Line numbers to delete from the later document, given its matches with one earlier document."""
-    rows = sorted({(m["at"], m["there"], m["line"], m["words"], m["once"]) for m in matches})
-    anchors = [r for r in rows if r[4]]
+def aligned_lines(matches: list[dict]) -> set[int]:
+    """Line numbers to delete from the later document, given the runs that it shares with one earlier document."""
+    rows = sorted({(m["at"], m["there"], m["once"], tuple(m["lines"])) for m in matches})
+    anchors = [r for r in rows if r[2]]
     anchors = [anchors[i] for i in longest_in_order([r[:2] for r in anchors])]
     gaps = defaultdict(list)
     starts = [a[0] for a in anchors]
     for r in rows:
         k = bisect_left(starts, r[0])
-        low = anchors[k - 1][1] if k else -1
+        low = anchors[k - 1][1] if k else WHOLE - 1
         high = anchors[k][1] if k < len(anchors) else float("inf")
-        if not r[4] and low < r[1] < high:
+        if not r[2] and low < r[1] < high:
             gaps[k].append(r)
-    aligned = sorted(anchors + [own[i] for own in gaps.values() for i in longest_in_order([r[:2] for r in own])])
-    blocks = defaultdict(list)
-    number, last = count(), (-2, -2)
-    for r in aligned:
-        block = next(number) if (r[0] - 1, r[1] - 1) != last else block
-        blocks[block].append(r)
-        last = r[:2]
-    return [r[2] for own in blocks.values() if sum(r[3] for r in own) >= least_words for r in own]
+    aligned = anchors + [own[i] for own in gaps.values() for i in longest_in_order([r[:2] for r in own])]
+    return {line for r in aligned for line in r[3]}
 
 
 def shared_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", least_words: int = 15) -> DataFrame:
@@ -81,15 +101,15 @@ def shared_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", least_
     document; rows without an id neither lose lines nor take any from others.
     """
 
-    @F.arrow_udf(LINES)
+    @F.arrow_udf(RUNS)
     def keys(texts: pa.Array) -> pa.Array:
-        return pa.array([line_keys(t) for t in texts.to_pylist()], TYPE)
+        return pa.array([run_keys(t, least_words) for t in texts.to_pylist()], TYPE)
 
     found = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("id"), F.inline(keys(text_or_empty(text))))
-    lines = stored(found, "lines")
-    first = lines.groupBy("key").agg(F.min(F.struct("id", "at", "once")).alias("first"), F.max("id").alias("last")).where("last > first.id")
-    matches = lines.join(stored(first.select("key", "first"), "first-lines"), "key").where("id > first.id")
-    match = F.struct("at", F.col("first.at").alias("there"), "line", "words", (F.col("once") & F.col("first.once")).alias("once"), F.col("first.id").alias("other"))
+    runs = stored(found, "runs")
+    first = runs.groupBy("key").agg(F.min(F.struct("id", "at", "once")).alias("first"), F.max("id").alias("last")).where("last > first.id")
+    matches = runs.join(stored(first.select("key", "first"), "first-runs"), "key").where("id > first.id")
+    match = F.struct("at", F.col("first.at").alias("there"), "lines", (F.col("once") & F.col("first.once")).alias("once"), F.col("first.id").alias("other"))
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def deleted(documents: pa.Array) -> pa.Array:
@@ -98,16 +118,13 @@ def shared_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", least_
             by_other = defaultdict(list)
             for m in matches:
                 by_other[m["other"]].append(m)
-            out.append(sorted({line for own in by_other.values() for line in common_blocks(own, least_words)}))
+            out.append(sorted({line for own in by_other.values() for line in aligned_lines(own)}))
         return pa.array(out, pa.list_(pa.int32()))
 
-    # A document's matches are at most as many as its lines.
+    # A document's matches are at most twice as many as its lines, and one.
     return matches.groupBy("id").agg(F.collect_list(match).alias("matches")).select("id", deleted("matches").alias("lines")).where("size(lines) > 0")
 
 
-TYPE = pa.list_(pa.struct({"key": pa.binary(), "line": pa.int32(), "at": pa.int32(), "words": pa.int32(), "once": pa.bool_()}))
-
-
 def drop_shared_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", least_words: int = 15) -> DataFrame:
     """``docs`` with the passages that an earlier document has too deleted from ``text``, and the column ``deleted_lines`` added.
 
