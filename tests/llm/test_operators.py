@@ -121,6 +121,13 @@ def test_near_duplicates_link_over_others_and_leave_one(docs, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_different_texts_without_or_under_one_id_all_stay(spark):
+    rows = [(None, words(k, 40)) for k in range(60, 65)] + [(7, words(k, 40)) for k in range(65, 68)]
+    again = [(None, words(60, 40)), (7, words(65, 40)), (8, words(66, 40)), (None, words(67, 40))]
+    left = one_of_each_group(spark.createDataFrame(rows + again, "doc_id bigint, text string")).collect()
+    assert sorted(map(str, map(tuple, left))) == sorted(map(str, rows))
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(1000, 1000 + i) for i in range(1, 50)] + [(5, 5), (2, 1)]
     rows = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from umbral.llm.common import stored
+from umbral.llm.common import stored, text_or_empty
 from umbral.llm.components import connected_components
 
 MAX_DISTANCE = 4
@@ -129,6 +129,13 @@ def near_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
     return a.join(b, (a.key == b.key) & (F.col("a") < F.col("b")) & (apart <= max_distance)).select("a", "b").distinct()
 
 
+def with_roots(groups: DataFrame, max_distance: int) -> DataFrame:
+    """Adds ``root`` to a table of distinct fingerprints ``print``: one fingerprint, the same for all that links connect."""
+    roots = connected_components(near_pairs(groups, max_distance))
+    labelled = groups.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
+    return stored(labelled, "print-roots")
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 4, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """One row per row of ``docs``: ``id``, ``print`` (bigint), ``component`` (smallest id reachable over links).
 
@@ -139,16 +146,22 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
     """
     rows = stored(docs.select(F.col(id).alias("id"), simhash(text, shingle).alias("print")), "prints")
     groups = stored(rows.groupBy("print").agg(F.min("id").alias("least")), "distinct-prints")
-    roots = connected_components(near_pairs(groups, max_distance))
-    labelled = groups.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
-    linked = stored(labelled, "print-roots")
+    linked = with_roots(groups, max_distance)
     least = linked.groupBy("root").agg(F.min("least").alias("component"))
     known = stored(linked.join(least, "root").select("print", "component"), "print-components")
     return rows.join(known, "print").select(F.col("id").alias(id), "print", "component")
 
 
 def one_of_each_group(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 4, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """The rows of ``docs`` whose id names their component, all columns unchanged; repeated rows of an id count once."""
-    groups = near_duplicates(docs, id, text, shingle, max_distance)
-    stay = groups.where(F.col(id).eqNullSafe(F.col("component"))).select(F.col(id).alias("__stays")).distinct()
-    return docs.join(stay, F.col(id).eqNullSafe(F.col("__stays")), "left_semi").dropDuplicates([id])
+    """One row of ``docs`` for each component, all columns unchanged: that of the smallest id, of equal ids the smallest text hash.
+
+    A row without an id stays only where no row of its component has one. Ids need not be
+    unique: different texts under one id, or under none, are documents of their own.
+    """
+    digest = F.md5(text_or_empty(text).cast("binary"))
+    place = F.struct(F.col(id).isNull().alias("unnamed"), F.col(id).alias("__stays"), digest.alias("__of"))
+    groups = stored(docs.select(simhash(text, shingle).alias("print"), place.alias("first")).groupBy("print").agg(F.min("first").alias("first")), "distinct-prints")
+    stay = with_roots(groups, max_distance).groupBy("root").agg(F.min("first").alias("first")).select("first.__stays", "first.__of")
+    rows = docs.withColumn("__digest", digest)
+    kept = rows.join(stay, F.col(id).eqNullSafe(F.col("__stays")) & (F.col("__digest") == F.col("__of")), "left_semi")
+    return kept.dropDuplicates([id, "__digest"]).drop("__digest")
