@@ -23,7 +23,7 @@ from umbral.llm.common import fold_of
 from umbral.llm.components import connected_components
 from umbral.llm.exact_dedup import deduplicate
 from umbral.llm.line_dedup import drop_shared_lines
-from umbral.llm.mixing import mix, mixed, source_targets
+from umbral.llm.mixing import key_bin, mix, mixed, source_targets
 from umbral.llm.neighbours import with_next
 from umbral.llm.simhash import near_duplicates, one_of_each_group
 from umbral.llm.token_files import read_token_files, write_token_files
@@ -221,6 +221,14 @@ def test_targets_reshare_what_small_sources_cannot_take(spark):
     assert found == pytest.approx(want)
 
 
+def test_no_bin_of_keys_is_large_at_any_quality(spark):
+    for weight in (0.1, 0.5, 1.0):
+        keys = spark.range(20_000).select((-F.log((F.col("id") + 0.5) / 20_000) / weight).alias("key"))
+        bins = keys.groupBy(key_bin(F.col("key")).alias("bin")).agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")).orderBy("bin").collect()
+        assert max(b["n"] for b in bins) < 20_000 / 1000
+        assert all(a["high"] < b["low"] for a, b in zip(bins, bins[1:]))
+
+
 def test_mix_reaches_targets_and_repeats_itself(spark, docs, empty):
     many = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), F.col("id").cast("int") % 40).alias("text"), F.concat(F.lit("s"), F.col("id") % 4).alias("source"))
     first, again = (sorted(map(tuple, mix(many).select("doc_id", "source_size", "target", "copies", "taken").collect())) for _ in range(2))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from umbral.llm.common import WORD, stored, text_or_empty
 
-KEY_BINS = 4096
+BINS_PER_E = 512  # bins of keys while these grow by the factor e
 EDGE = r"[^\x20\x09-\x0D]"
 
 
@@ -41,6 +41,15 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_
     return levels.select("source", "source_size", F.least(F.col("cap").cast("double"), share).alias("target"))
 
 
+def key_bin(key: Column) -> Column:
+    """Number of a sampling key's bin, rising with the key.
+
+    Bins are even in the key's logarithm. Keys are exponential at a rate that is the quality
+    weight, so whatever the weights are, a bin expects at most 1 / (e * ``BINS_PER_E``) of a source.
+    """
+    return F.floor(F.log(key) * BINS_PER_E)
+
+
 def mix(docs: DataFrame, id: str = "doc_id", source: str = "source", text: str = "text", quality: Column | None = None, seed: int = 1) -> DataFrame:
     """One row per row of ``docs``: ``id``, ``size`` (words), ``source_size``, ``target``, ``copies``, ``taken`` (words).
 
@@ -55,7 +64,7 @@ def mix(docs: DataFrame, id: str = "doc_id", source: str = "source", text: str =
             F.col(source).alias("source"),
             F.regexp_count(text_or_empty(text), F.lit(WORD)).cast("bigint").alias("size"),
             (-F.log(chance) / weight).alias("key"),
-        ).withColumn("bin", F.floor((1 - F.exp(-F.col("key"))) * KEY_BINS)),
+        ).withColumn("bin", key_bin(F.col("key"))),
         "mix-keys",
     )
     # The running sum in order of keys: first over bins of keys, then inside each bin.
