@@ -201,6 +201,14 @@ def test_order_fingerprint_follows_order_and_copies(spark):
     assert near["other"] == near["empty"] == 0
 
 
+def test_order_fingerprint_of_short_texts_follows_order(spark):
+    texts = [words(k, 20).split() for k in range(100, 160)]
+    df = spark.createDataFrame([(" ".join(t), " ".join(t[10:] + t[:10])) for t in texts], "a string, b string")
+    signed = df.select(order_minhash.order_minhash(F.col("a")).alias("a"), order_minhash.order_minhash(F.col("b")).alias("b"))
+    near = signed.select(F.avg(order_minhash.likeness(F.col("a"), F.col("b")))).first()[0]
+    assert 0.2 < near < 0.45
+
+
 def test_next_row_goes_round(spark):
     ids = [0, 1, 255, 256, 300, 5000, 5001]
     df = spark.createDataFrame([(i,) for i in ids], "n bigint")

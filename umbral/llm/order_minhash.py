@@ -2,7 +2,8 @@
 
 The text's overlapping k-word pieces are numbered by occurrence, so that repeats count.
 Hashing deals them into bins; each bin keeps its few smallest, puts them back into text
-order and hashes them as one tuple. Two texts agree in a bin only if they have the same
+order and hashes them as one tuple. A bin with fewer pieces than a tuple has, as in short
+texts, takes the smallest of all pieces by a hash of its own, so order counts there too. Two texts agree in a bin only if they have the same
 pieces there in the same order. Everything happens inside the row: no shuffle, no Python.
 """
 
@@ -16,7 +17,7 @@ PLACE = 24  # bits that hold a piece's place in the text
 
 
 def order_minhash(text: Column, words: int = 2, tuple_size: int = 2) -> Column:
-    """Array of ``BINS`` integers for a text; 0 marks a bin without pieces.
+    """Array of ``BINS`` integers for a text, all 0 if it has no pieces.
 
     Null and wordless texts have no pieces. The last pieces are shorter than ``words``, so
     that short texts and endings count too.
@@ -45,16 +46,18 @@ def order_minhash(text: Column, words: int = 2, tuple_size: int = 2) -> Column:
     def smallest(ordered: Column) -> Column:
         return F.filter(ordered, lambda x, i: (i < tuple_size) | (bin_of(F.get(ordered, i - tuple_size)) != bin_of(x)))
 
-    def signature(chosen: Column) -> Column:
+    def signature(ordered: Column, chosen: Column) -> Column:
         def of_bin(b: Column) -> Column:
-            own = F.filter(chosen, lambda x: bin_of(x) == b)
+            again = lambda x: hashed(F.xxhash64(F.shiftright(x, PLACE), b)).bitwiseOR(x.bitwiseAND(places))
+            of_all = F.slice(F.sort_array(F.transform(ordered, again)), 1, tuple_size)
+            own = let(F.filter(chosen, lambda x: bin_of(x) == b), lambda o: F.when(F.size(o) < tuple_size, of_all).otherwise(o))
             in_order = F.transform(F.array_sort(F.transform(own, lambda x: F.struct(x.bitwiseAND(places).alias("at"), F.shiftright(x, PLACE).alias("piece")))), lambda s: s["piece"])
             return let(in_order, lambda t: F.when(F.size(t) > 0, F.xxhash64(t).bitwiseAND(F.lit(0xFFFE)) + 1).otherwise(0).cast("int"))
 
         return F.transform(F.sequence(F.lit(0).cast("bigint"), F.lit(BINS - 1).cast("bigint")), of_bin)
 
     tokens = F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    return let(let(let(let(tokens, pieces), numbered), smallest), signature)
+    return let(let(let(tokens, pieces), numbered), lambda ordered: let(smallest(ordered), lambda chosen: signature(ordered, chosen)))
 
 
 def likeness(a: Column, b: Column) -> Column:
