@@ -24,7 +24,7 @@ from umbral.llm.components import connected_components
 from umbral.llm.exact_dedup import deduplicate
 from umbral.llm.line_dedup import drop_shared_lines
 from umbral.llm.mixing import key_bin, mix, mixed, source_targets
-from umbral.llm.neighbours import with_next
+from umbral.llm.neighbours import span_of, with_next
 from umbral.llm.simhash import near_duplicates, one_of_each_group
 from umbral.llm.token_files import read_token_files, write_token_files
 from umbral.llm.warc import read_warc, write_warc
@@ -216,6 +216,17 @@ def test_next_row_goes_round(spark):
     assert found == dict(zip(ids, [ids[-1], *ids[:-1]], strict=True))
 
 
+def test_spans_of_sparse_keys_are_few_and_even(spark):
+    keys = spark.range(20_000).select(F.xxhash64("id").alias("n"))
+    spans = keys.groupBy(span_of(keys, "n").alias("span")).agg(F.count("*").alias("rows"), F.min("n").alias("low"), F.max("n").alias("high")).orderBy("span").collect()
+    assert 500 < len(spans) <= 1024
+    assert max(s["rows"] for s in spans) < 100
+    assert all(a["high"] < b["low"] for a, b in zip(spans, spans[1:]))
+    ids = sorted(r["n"] for r in keys.limit(500).collect())
+    found = {r["n"]: r["next"]["n"] for r in with_next(spark.createDataFrame([(i,) for i in ids], "n bigint"), "n", ["n"], {}).collect()}
+    assert found == dict(zip(ids, [ids[-1], *ids[:-1]], strict=True))
+
+
 def test_targets_reshare_what_small_sources_cannot_take(spark):
     sizes = {None: 1000, "a": 10, "b": 10, "c": 10, "d": 500, "e": 0}
     found = {r["source"]: r["target"] for r in source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size bigint")).collect()}
