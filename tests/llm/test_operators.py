@@ -287,6 +287,14 @@ def test_language_of_held_out_documents(spark, data_dir, docs):
     assert odd[11]["language"] == "und" != odd[11]["nearest"]  # one letter over and over lies far from any language
 
 
+def test_rare_languages_and_those_of_long_texts_are_learned(spark):
+    rows = [(words(k, 30), f"l{k % 120:03}") for k in range(240)] + [(words(500, 3000), "long"), (None, "none")]
+    model = language_id.train_on(spark.createDataFrame(rows, "text string, lang string"))
+    assert set(model.languages) == {lang for text, lang in rows if text}
+    few = language_id.train_on(spark.createDataFrame(rows, "text string, lang string"), most_texts=121)
+    assert set(few.languages) == set(model.languages)
+
+
 def test_quality_of_held_out_documents(spark, data_dir, docs):
     folder = f"{data_dir}/sf0.1"
     rows, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))

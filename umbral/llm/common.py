@@ -38,16 +38,21 @@ def fold_of(key: str, folds: int) -> Column:
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit(""))) % folds
 
 
-def bounded_sample(df: DataFrame, by: str, per_value: int, max_values: int) -> DataFrame:
-    """Up to about ``per_value`` rows for each of the ``max_values`` most frequent values of ``by``.
+def bounded_sample(df: DataFrame, by: str, per_value: int, max_values: int | None = None, max_rows: int | None = None) -> DataFrame:
+    """Up to about ``per_value`` rows, and one at least, for each of the ``max_values`` most frequent values of ``by``, or for all.
 
-    Rows are chosen by the hash of all their columns, so reruns agree. The result
-    has at most ``2 * per_value * max_values`` rows, whatever the size of ``df``.
+    Rows are chosen by the hash of all their columns, so reruns agree. Where the values are so
+    many that the sample would exceed ``max_rows``, each gets fewer rows. The result has at most
+    twice the rows planned, whatever the size of ``df``.
     """
-    counts = df.groupBy(by).count().orderBy(F.desc("count"), by).limit(max_values).collect()
+    place = F.pmod(F.xxhash64(*df.columns), F.lit(1_000_000))
+    sizes = df.groupBy(by).agg(F.count("*").alias("count"), F.min(place).alias("least")).orderBy(F.desc("count"), by)
+    counts = (sizes if max_values is None else sizes.limit(max_values)).collect()
     if not counts:
         return df.limit(0)
+    if max_rows is not None:
+        per_value = max(1, min(per_value, max_rows // len(counts)))
     # The share that gives per_value rows on average, in millionths of the hash range.
-    share = F.create_map(*[x for r in counts for x in (F.lit(r[0]), F.lit(int(1e6 * per_value / r[1]) + 1))])
-    chosen = df.where(F.pmod(F.xxhash64(*df.columns), F.lit(1_000_000)) < share[F.col(by)])
+    share = F.create_map(*[x for r in counts for x in (F.lit(r[0]), F.lit(max(int(1e6 * per_value / r["count"]), r["least"]) + 1))])
+    chosen = df.where(place < share[F.col(by)])
     return chosen.limit(2 * per_value * len(counts))

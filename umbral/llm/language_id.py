@@ -80,14 +80,15 @@ def train(samples: list[tuple[str, str]], clusters: int = 4, rejected: float = 0
     return LanguageModel(tuple(names), np.array(centroids, np.float32), np.array(least), idf)
 
 
-def train_on(docs: DataFrame, text: str = "text", language: str = "lang", per_language: int = 600, most_languages: int = 100, longest: int = 10_000) -> LanguageModel:
+def train_on(docs: DataFrame, text: str = "text", language: str = "lang", per_language: int = 600, most_texts: int = 60_000, longest: int = 10_000) -> LanguageModel:
     """Learn from a bounded sample of the labelled rows of ``docs``.
 
-    The sample has about ``per_language`` texts of up to ``longest`` characters for each of the
-    ``most_languages`` most frequent languages, chosen by hash.
+    The sample has about ``per_language`` texts of every language, chosen by hash, or fewer of each
+    where that would make more than ``most_texts``. Of longer texts it has the first ``longest``
+    characters.
     """
-    labelled = docs.where(F.col(language).isNotNull() & (F.length(text) <= longest)).select(text, language)
-    rows = bounded_sample(labelled, language, per_language, most_languages).collect()
+    labelled = docs.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(F.substring(text, 1, longest).alias(text), language)
+    rows = bounded_sample(labelled, language, per_language, max_rows=most_texts).collect()
     return train(sorted((r[0], r[1]) for r in rows))
 
 
