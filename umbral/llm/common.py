@@ -2,33 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from umbral.sources.workspace import shared_folder
+from umbral.sources.workspace import new_folder, stored
+
+__all__ = ["WORD", "bounded_sample", "fold_of", "new_folder", "stored", "text_or_empty"]
 
 # A word is a run of anything but the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def new_folder(spark: SparkSession, name: str) -> str:
-    """Address of a folder, not used before, in the cluster's shared storage."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to shared storage and read back.
-
-    Cuts the lineage, so that a lost executor costs one stage and nothing is
-    computed twice, and gives joins a plain scan whose skewed keys Spark can split.
-    """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_or_empty(text: str = "text") -> Column:
     return F.coalesce(F.col(text), F.lit(""))
 

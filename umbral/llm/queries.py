@@ -11,11 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from umbral.llm import bpe, language_id, line_dedup, order_minhash, quality
+from umbral.llm import bpe, language_id, line_dedup, order_minhash, quality, quality_rules
 from umbral.llm.common import fold_of, text_or_empty
 from umbral.llm.exact_dedup import deduplicate
+from umbral.llm.importance import resample
 from umbral.llm.mixing import mix
 from umbral.llm.neighbours import with_next
+from umbral.llm.periodic import repeated_stretches
 from umbral.llm.simhash import near_duplicates
 from umbral.llm.token_files import read_token_files, write_token_files
 from umbral.llm.warc import read_warc, write_warc
@@ -118,3 +120,34 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.train_on(docs.where(~held_out), _table(spark, folder, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document's text and whether it stays by base rules and by cut-offs learned for its language."""
+    judged = quality_rules.judge(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return judged.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept")
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of every document towards the benchmark texts by its single words, and the place of the tenth that is drawn."""
+    drawn = resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), longest=1)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """For every document (``doc_id``, ``text``) its longest stretch of repeated words, and hashes of all stretches and of the collapsed text."""
+    found = docs.select("doc_id", repeated_stretches("text").alias("found")).select("doc_id", "found.*")
+    # The longest; of several, the first to start, then the shortest period.
+    top = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    line = lambda r: F.concat(F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n"))
+    longest = found.withColumn("top", top).withColumns({"start": -F.col("top.start"), "length": F.col("top.length"), "period": -F.col("top.period")})
+    return longest.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "start",
+        "length",
+        "period",
+        F.floor(1000 * F.col("length") / F.col("period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
