@@ -15,13 +15,13 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from umbral.operators import audit, history, quality, reports, rules, summaries, uploads
+from umbral.operators import audit, history, quality, ranking, reports, rules, summaries, uploads, versions
 from umbral.operators.periods import final_results_all_periods as _all_periods
 from umbral.params import DEFAULT_PARAMS, DEFAULT_PERIOD
-from umbral.plans import all_periods, loading, monthly
+from umbral.plans import all_periods, deliveries, loading, monthly
 from umbral.sources import tables
 from umbral.sources.earnings_store import path_exists, read_earnings_table, write_earnings_table
-from umbral.sources.workspace import shared_folder
+from umbral.sources.workspace import new_folder, shared_folder
 from umbral.schema import EARNINGS_COLUMNS
 
 
@@ -172,6 +172,14 @@ def scenario_transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return history.scenario_transition_matrix(_all(spark, folder))
 
 
+def income_change_months(spark: SparkSession, folder: str) -> DataFrame:
+    return history.income_change_months(_all(spark, folder))
+
+
+def income_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return ranking.income_rank(_all(spark, folder))
+
+
 def parameter_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     return all_periods.parameter_sensitivity(
         _core(spark, folder), tables.threshold_parameters(spark, folder), DEFAULT_PERIOD
@@ -282,6 +290,35 @@ def reclassify_after_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return all_periods.reclassify_periods(spark, merged, parameters, loading.applied_periods(raw), f"{out}/results")
 
 
+def earnings_table_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Start a history with earnings_core, then record each month's deliveries in it."""
+    out, raw = new_folder(spark, "earnings_table_history"), tables.earnings_uploads(spark, folder)
+    deliveries.start_history(_core(spark, folder), f"{out}/history")
+    for month in deliveries.batch_months(raw):
+        deliveries.record_deliveries(raw.where(deliveries.received_in(month)), f"{out}/history", f"{out}/staging")
+    return deliveries.read_history(spark, f"{out}/history")
+
+
+def monthly_delivery_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the deliveries month by month from earnings_core on, keeping results, exports and the log up to date."""
+    return deliveries.delivery_cycle(*_delivered(spark, folder), new_folder(spark, "monthly_delivery_cycle"))
+
+
+def scenario_counts_from_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the deliveries month by month and book what each removes from and adds to the scenario counts."""
+    out = new_folder(spark, "scenario_counts_from_changes")
+    deliveries.delivery_cycle(*_delivered(spark, folder), out, exports=False)
+    return deliveries.read_scenario_changes(spark, out)
+
+
+def earnings_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.earnings_as_of(*_delivered(spark, folder))
+
+
+def _delivered(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return _core(spark, folder), tables.earnings_uploads(spark, folder), tables.threshold_parameters(spark, folder)
+
+
 # --- the monthly run, views and exports -------------------------------------------------------
 
 

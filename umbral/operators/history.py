@@ -10,9 +10,10 @@ every aggregation hash-based.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from umbral.functions.money import cents
 from umbral.functions.periods import month_index, month_text
 from umbral.schema import FULL, INDEPENDENT, SCENARIOS, TOTAL
 
@@ -132,3 +133,37 @@ def scenario_transition_matrix(results: DataFrame) -> DataFrame:
         F.element_at(names, F.col("_next_scenario")).alias("to_scenario"),
         "earners",
     )
+
+
+def income_change_months(results: DataFrame, least_months: int = 3) -> DataFrame:
+    """Months in which an earner's income moved to a lasting new level.
+
+    A month counts with its greatest defense net income. The level is the mean of the months since the
+    last change. A change is a month that, like the next one, lies more than half the level above it,
+    or more than half below it, once the level rests on ``least_months``. Earners' months are
+    reduced to one each before they are gathered, so a series is no longer than the calendar.
+    """
+    net = F.max("net_income_defense_position").alias("net")
+    months = results.where(F.col("earner_uuid").isNotNull()).groupBy("earner_uuid", "period").agg(net).where(F.col("net").isNotNull())
+    series = months.groupBy("earner_uuid").agg(F.sort_array(F.collect_list(F.struct("period", "net"))).alias("series"))
+    following = lambda m, i: F.struct(m["period"].alias("period"), m["net"].alias("net"), F.get("series", i + 1)["net"].alias("next"))
+    ordered = series.select("earner_uuid", F.transform("series", following).alias("series"))
+
+    change = "array<struct<period: string, level_before: decimal(18,2), level_months: int, income: decimal(18,2)>>"
+    start = F.struct(F.lit(0).cast(TOTAL).alias("sum"), F.lit(0).alias("months"), F.array().cast(change).alias("found"))
+
+    def add(state: Column, month: Column) -> Column:
+        total, n = state["sum"], state["months"]
+        # Differences from the mean, times the number of months: exact, without a division.
+        above = lambda net: 2 * (net * n - total) > F.abs(total)
+        below = lambda net: 2 * (total - net * n) > F.abs(total)
+        both = lambda far: far(month["net"]) & far(month["next"])
+        moved = F.coalesce((n >= least_months) & (both(above) | both(below)), F.lit(False))
+        found = F.struct(month["period"].alias("period"), cents(total / n).alias("level_before"), n.alias("level_months"), month["net"].alias("income"))
+        return F.struct(
+            F.when(moved, month["net"]).otherwise(total + month["net"]).cast(TOTAL).alias("sum"),
+            F.when(moved, 1).otherwise(n + 1).alias("months"),
+            F.when(moved, F.concat(state["found"], F.array(found).cast(change))).otherwise(state["found"]).alias("found"),
+        )
+
+    return ordered.select("earner_uuid", F.inline(F.aggregate("series", start, add, lambda state: state["found"])))

@@ -22,6 +22,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from umbral.functions.periods import is_month_text
 from umbral.operators.uploads import invalid_upload_rows, loaded_upload_rows, upsert_winners
@@ -29,6 +30,7 @@ from umbral.schema import EARNINGS_COLUMNS
 from umbral.sources.earnings_store import (
     PARTITION,
     SOURCE,
+    STORED_SCHEMA,
     append_earnings_rows,
     period_key,
     read_stored,
@@ -77,15 +79,15 @@ def append_uploads(
     quarantine(fresh, f"{quarantine_root}/batch={fingerprint}")
     current = read_stored(spark, table_path)
     partly = current.where(F.col(SOURCE).isNotNull()).join(files, F.col(SOURCE) == F.col("file_name"), "left_semi")
-    keys = _keys(partly.select(PARTITION))
+    keys = partition_keys(partly.select(PARTITION))
     if keys:
-        whole = current.where(_in_partitions(keys)).join(files, F.col(SOURCE) == F.col("file_name"), "left_anti")
+        whole = current.where(in_partitions(keys)).join(files, F.col(SOURCE) == F.col("file_name"), "left_anti")
         # The file's own rows go in with the swap, so that no partition is left without any.
         again = loaded_upload_rows(fresh, keep_source=True).withColumn(SOURCE, F.col("file_name"))
-        in_keys = again.where(_in_partitions(keys, period_key(F.col("period"))))
+        in_keys = again.where(in_partitions(keys, period_key(F.col("period"))))
         stage_merge(spark, whole.select(*EARNINGS_COLUMNS, SOURCE).unionByName(in_keys.select(*EARNINGS_COLUMNS, SOURCE)), table_path, staging_root)
         finish_merges(spark, table_path)
-    rest = loaded_upload_rows(fresh, keep_source=True).where(~_in_partitions(keys, period_key(F.col("period"))))
+    rest = loaded_upload_rows(fresh, keep_source=True).where(~in_partitions(keys, period_key(F.col("period"))))
     append_earnings_rows(rest, table_path, F.col("file_name"))
     remember(spark, table_path, "files", files)
     return fingerprint
@@ -129,8 +131,8 @@ def upsert_uploads(
     winners_path = f"{staging_root}/winners-{uuid.uuid4().hex}"
     upsert_winners(raw).withColumn(SOURCE, F.col("file_name")).write.parquet(winners_path)
     winners = spark.read.parquet(winners_path)
-    keys = _keys(winners.select(period_key(F.col("period")).alias(PARTITION)))
-    in_touched = read_stored(spark, table_path).where(_in_partitions(keys))
+    keys = partition_keys(winners.select(period_key(F.col("period")).alias(PARTITION)))
+    in_touched = read_stored(spark, table_path).where(in_partitions(keys))
     stage_merge(spark, _merge_keeping_source(in_touched, winners), table_path, staging_root)
     finish_merges(spark, table_path)
     remember(spark, table_path, "files", raw.select("file_name").distinct())
@@ -139,17 +141,22 @@ def upsert_uploads(
 
 
 def stage_merge(spark: SparkSession, merged: DataFrame, table_path: str, staging_root: str) -> None:
-    """Write new content for some partitions completely, then list it as ready to be swapped in."""
-    staging = f"{staging_root}/merge-{uuid.uuid4().hex}"
-    stored_layout(merged).write.partitionBy(PARTITION).parquet(staging)
+    """Write new content for some partitions of the earnings table completely, then list it as ready to be swapped in."""
+    stage_partitions(stored_layout(merged), table_path, staging_root)
+
+
+def stage_partitions(laid_out: DataFrame, table_path: str, staging_root: str) -> None:
+    """As :func:`stage_merge`, for a table of any columns that is partitioned by ``period_key``."""
+    spark, staging = laid_out.sparkSession, f"{staging_root}/merge-{uuid.uuid4().hex}"
+    laid_out.write.partitionBy(PARTITION).parquet(staging)
     remember(spark, table_path, "staged", spark.createDataFrame([(staging,)], "name string"))
 
 
-def finish_merges(spark: SparkSession, table_path: str) -> None:
+def finish_merges(spark: SparkSession, table_path: str, schema: StructType = STORED_SCHEMA) -> None:
     """Swap in what is staged and not yet listed as swapped; a swap cut short is done again whole."""
     staged, swapped = (remembered(spark, table_path, kind) for kind in ("staged", "swapped"))
     for row in staged.join(swapped, "name", "left_anti").collect():  # at most the one merge that was stopped
-        replace_partitions(read_stored(spark, row["name"]), table_path)
+        replace_partitions(spark.read.schema(schema).parquet(row["name"]), table_path)
         remember(spark, table_path, "swapped", spark.createDataFrame([(row["name"],)], "name string"))
 
 
@@ -159,12 +166,12 @@ def applied_periods(raw: DataFrame) -> list[str]:
     return sorted(r["period"] for r in months.collect())
 
 
-def _keys(partitions: DataFrame) -> list[str | None]:
+def partition_keys(partitions: DataFrame) -> list[str | None]:
     """The distinct partition keys: one a month, and NULL."""
     return [r[0] for r in partitions.distinct().collect()]
 
 
-def _in_partitions(keys: list[str | None], key: Column | None = None) -> Column:
+def in_partitions(keys: list[str | None], key: Column | None = None) -> Column:
     """True for the partitions listed, never NULL; of the table, Spark reads no other."""
     key = F.col(PARTITION) if key is None else key
     named = key.isin([k for k in keys if k is not None])

@@ -55,9 +55,9 @@ def append_earnings_rows(rows: DataFrame, path: str, source: Column | None = Non
 
 
 def replace_partitions(rows: DataFrame, path: str) -> None:
-    """Replace only the partitions ``rows`` fall into (dynamic partition overwrite)."""
+    """Replace only the partitions ``rows``, laid out as the table is, fall into (dynamic partition overwrite)."""
     (
-        stored_layout(rows)
+        rows.hint("rebalance", PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
