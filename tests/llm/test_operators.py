@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from umbral.llm import language_id, order_minhash, quality, simhash
-from umbral.llm.bpe import SPLIT, BytePairEncoder, bpe_decode, bpe_encode
+from umbral.llm.bpe import SPLIT, BytePairEncoder, bpe_decode, bpe_encode, bpe_encode_and_decode
+from umbral.llm.chunks import _newest, newest
 from umbral.llm.common import fold_of
 from umbral.llm.components import connected_components
 from umbral.llm.exact_dedup import deduplicate
@@ -70,6 +71,18 @@ def empty(spark):
     return spark.createDataFrame([], DOCS)
 
 
+def test_a_second_vocabulary_replaces_the_first():
+    made = []
+    make = lambda name: lambda: made.append(name) or name
+    assert [newest(name, make(name)) for name in "aabba"] == list("aabba")
+    assert made == ["a", "b", "a"] and len(_newest) == 1
+
+
+def test_encoding_and_decoding_in_one_evaluation(spark, docs):
+    for row in docs.select("text", bpe_encode_and_decode(spark, RANKS, F.col("text")).alias("both"), bpe_encode(spark, RANKS, F.col("text")).alias("ids")).collect():
+        assert row["both"]["decoded"] == (row["text"] or "").encode() and row["both"]["ids"] == row["ids"]
+
+
 def test_bpe_equals_the_library_on_any_text():
     with open(RANKS, "rb") as f:
         ranks = f.read()

@@ -8,20 +8,19 @@ rank of a pair comes from a hash table held in two arrays.
 from __future__ import annotations
 
 import base64
+import hashlib
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
-from umbral.llm.chunks import SPLIT, ChunkEncoder
+from umbral.llm.chunks import SPLIT, ChunkEncoder, newest
 
 NO_RANK = np.iinfo(np.int32).max
 LONG = 256  # bytes; longer pieces are merged one by one, all places of the lowest pair at once
@@ -163,11 +162,6 @@ class BytePairEncoder:
         return ids, ranks
 
 
-@cache
-def _encoder(ranks: Broadcast) -> BytePairEncoder:
-    return BytePairEncoder(ranks.value)
-
-
 def id_lists(encoded: list[bytes]) -> pa.Array:
     """Arrow lists of 32-bit ids from their bytes."""
     offsets = np.concatenate(([0], np.cumsum([len(x) // 4 for x in encoded]))).astype(np.int32)
@@ -176,28 +170,47 @@ def id_lists(encoded: list[bytes]) -> pa.Array:
 
 def bpe_encode(spark: SparkSession, ranks_file: str, text: Column) -> Column:
     """Token ids of a text column by the rank file, without special tokens; null counts as empty."""
-    ranks = _shared_ranks(spark, ranks_file)
+    encoder = _shared_encoder(spark, ranks_file)
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield id_lists(_encoder(ranks).encode(texts))
+            yield id_lists(encoder().encode(texts))
 
     return encode(text)
 
 
 def bpe_decode(spark: SparkSession, ranks_file: str, ids: Column) -> Column:
     """Bytes that token ids stand for; a null list gives no bytes. Fails on an id that the file lacks."""
-    ranks = _shared_ranks(spark, ranks_file)
+    encoder = _shared_encoder(spark, ranks_file)
 
     @F.arrow_udf(BinaryType())
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield _encoder(ranks).decode(lists)
+            yield encoder().decode(lists)
 
     return decode(F.coalesce(ids, F.array().cast("array<int>")))
 
 
-def _shared_ranks(spark: SparkSession, ranks_file: str) -> Broadcast:
+def bpe_encode_and_decode(spark: SparkSession, ranks_file: str, text: Column) -> Column:
+    """Struct of a text's token ``ids`` and of the bytes ``decoded`` from these.
+
+    Both come from one evaluation, so each core needs one Python worker, not two.
+    """
+    encoder = _shared_encoder(spark, ranks_file)
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            ids = id_lists(encoder().encode(texts))
+            yield pa.StructArray.from_arrays([ids, encoder().decode(ids)], ["ids", "decoded"])
+
+    return both(text)
+
+
+def _shared_encoder(spark: SparkSession, ranks_file: str) -> Callable[[], BytePairEncoder]:
+    """What gives a task its worker's encoder; a worker keeps one."""
     with open(ranks_file, "rb") as f:  # a vocabulary, about a megabyte
-        return spark.sparkContext.broadcast(f.read())
+        ranks = f.read()
+    key, shared = hashlib.sha256(ranks).hexdigest(), spark.sparkContext.broadcast(ranks)
+    return lambda: newest(key, lambda: BytePairEncoder(shared.value))

@@ -25,13 +25,27 @@ AT_ONCE = 1 << 21  # bytes, which bounds the memory for a group of texts
 MARKS = ".,;:!?*$%&#|"
 
 
+_newest: dict[str, object] = {}
+
+
+def newest(key: str, make: Callable[[], object]) -> object:
+    """What was made for ``key``, if that was the last one made, or else a new one in its place.
+
+    Spark uses Python workers again, so whatever they keep for each query would add up.
+    """
+    if key not in _newest:
+        _newest.clear()
+        _newest[key] = make()
+    return _newest[key]
+
+
 class ChunkEncoder:
     """Keeps the ids of recent parts, up to about twice ``limit``, as little-endian unsigned 32-bit integers.
 
     ``encode_new`` turns a list of texts into a list of such byte strings.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], limit: int = 500_000):
+    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], limit: int = 200_000):
         self.encode_new, self.limit, self.known, self.older = encode_new, limit, {}, {}
 
     def encode(self, texts: pa.Array) -> list[bytes]:

@@ -103,9 +103,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Number and hash of every document's token ids, and the hash of the text decoded from them."""
     ranks = _tokenizer("byte_bpe_50k.tiktoken", tokenizers)
-    encoded = _table(spark, folder, "documents").select("doc_id", bpe.bpe_encode(spark, ranks, F.col("text")).alias("ids"))
-    decoded = encoded.withColumn("decoded", bpe.bpe_decode(spark, ranks, F.col("ids")))
-    return decoded.select(
+    both = bpe.bpe_encode_and_decode(spark, ranks, F.col("text")).alias("both")
+    return _table(spark, folder, "documents").select("doc_id", both).select("doc_id", "both.*").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -10,19 +10,18 @@ of the index and the mark ``TOKPLANE``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from umbral.llm.chunks import ChunkEncoder
+from umbral.llm.chunks import ChunkEncoder, newest
 from umbral.llm.common import new_folder, stored, text_or_empty
 from umbral.llm.files import new_file, one_task_each, open_file
 
@@ -87,10 +86,10 @@ def read_planes(stream) -> Iterator[tuple[int | None, bytes]]:
         del rest[: 4 * length]
 
 
-@cache
-def _encoder(tokenizer: Broadcast) -> ChunkEncoder:
+def library_encoder(tokenizer: bytes) -> ChunkEncoder:
+    """Encodes by the tokenizers library, from the bytes of its file."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-    library = Tokenizer.from_buffer(tokenizer.value)
+    library = Tokenizer.from_buffer(tokenizer)
     library.encode_special_tokens = True  # their strings in a text are ordinary text
 
     encode = lambda texts: [x.ids for x in library.encode_batch_fast(texts, add_special_tokens=False)]
@@ -125,16 +124,17 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None =
     spark = docs.sparkSession
     folder = folder or new_folder(spark, "token-files")
     with open(tokenizer_file, "rb") as f:  # a vocabulary, a few megabytes
-        tokenizer = spark.sparkContext.broadcast(f.read())
+        tokenizer = f.read()
+    key, shared = hashlib.sha256(tokenizer).hexdigest(), spark.sparkContext.broadcast(tokenizer)
     end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = None
+        writer, encoder = None, newest(key, lambda: library_encoder(shared.value))
         for batch in batches:
             if writer is None:
                 name, stream = new_file(folder, ".tokens")
                 writer, part = PlaneWriter(stream), batch["part"][0].as_py()
-            for key, ids in zip(batch["id"].to_pylist(), _encoder(tokenizer).encode(batch["text"]), strict=True):
+            for key, ids in zip(batch["id"].to_pylist(), encoder.encode(batch["text"]), strict=True):
                 writer.add(key, ids + end)
         if writer:
             yield pa.RecordBatch.from_pydict({"part": [part], "file": [name], "n_ids": [writer.close()]})
