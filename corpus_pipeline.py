@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from umbral.llm import quality
-from umbral.llm.bpe import bpe_decode, bpe_encode
+from umbral.llm.bpe import bpe_encode_and_decode
 from umbral.llm.common import stored, text_or_empty
 from umbral.llm.line_dedup import drop_shared_lines
 from umbral.llm.mixing import mixed
@@ -49,9 +49,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their token ids, and whether these decode to the same text."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = docs.withColumn("token_ids", bpe_encode(spark, ranks, F.col("text")))
-    intact = bpe_decode(spark, ranks, F.col("token_ids")) == text_or_empty().cast("binary")
-    return encoded.withColumn("intact", intact).drop("text")
+    encoded = docs.withColumn("__both", bpe_encode_and_decode(spark, ranks, F.col("text")))
+    intact = F.col("__both.decoded") == text_or_empty().cast("binary")
+    return encoded.withColumns({"token_ids": F.col("__both.ids"), "intact": intact}).drop("text", "__both")
 
 
 STAGES = [
