@@ -125,11 +125,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None =
     folder = folder or new_folder(spark, "token-files")
     with open(tokenizer_file, "rb") as f:  # a vocabulary, a few megabytes
         tokenizer = f.read()
-    key, shared = hashlib.sha256(tokenizer).hexdigest(), spark.sparkContext.broadcast(tokenizer)
+    digest, shared = hashlib.sha256(tokenizer).hexdigest(), spark.sparkContext.broadcast(tokenizer)
     end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer, encoder = None, newest(key, lambda: library_encoder(shared.value))
+        writer, encoder = None, newest(digest, lambda: library_encoder(shared.value))
         for batch in batches:
             if writer is None:
                 name, stream = new_file(folder, ".tokens")
