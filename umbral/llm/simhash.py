@@ -159,9 +159,10 @@ def one_of_each_group(docs: DataFrame, id: str = "doc_id", text: str = "text", s
     unique: different texts under one id, or under none, are documents of their own.
     """
     digest = F.md5(text_or_empty(text).cast("binary"))
-    place = F.struct(F.col(id).isNull().alias("unnamed"), F.col(id).alias("__stays"), digest.alias("__of"))
+    place = F.struct(F.col(id).isNull().alias("unnamed"), F.col(id).alias("id"), digest.alias("of"))
     groups = stored(docs.select(simhash(text, shingle).alias("print"), place.alias("first")).groupBy("print").agg(F.min("first").alias("first")), "distinct-prints")
-    stay = with_roots(groups, max_distance).groupBy("root").agg(F.min("first").alias("first")).select("first.__stays", "first.__of")
-    rows = docs.withColumn("__digest", digest)
-    kept = rows.join(stay, F.col(id).eqNullSafe(F.col("__stays")) & (F.col("__digest") == F.col("__of")), "left_semi")
-    return kept.dropDuplicates([id, "__digest"]).drop("__digest")
+    # One key for the join and for repeated rows, so that texts are shuffled once.
+    key = lambda id, digest: F.concat(F.coalesce(F.concat(F.lit("="), F.col(id).cast("string")), F.lit("")), F.lit(":"), digest)
+    first = with_roots(groups, max_distance).groupBy("root").agg(F.min("first").alias("first"))
+    kept = docs.withColumn("__row", key(id, digest)).join(first.select(key("first.id", F.col("first.of")).alias("__row")), "__row", "left_semi")
+    return kept.dropDuplicates(["__row"]).drop("__row")
