@@ -38,6 +38,12 @@ def test_columns_bound_by_name_and_missing_tokens(spark, scratch):
     assert rows["e1"]["vehicle_category"] is None
 
 
+def test_quoted_text_comes_back_unchanged(spark, scratch):
+    odd = 'A "b", c\nd'  # made up: a category with quotes, a comma and a line break
+    _write(f"{scratch}/in", ["earner_uuid", "vehicle_category"], [["e1", '"A ""b"", c\nd"'], ["e2", "B"]])
+    assert {r["earner_uuid"]: r["vehicle_category"] for r in read_earnings_csv(spark, f"{scratch}/in").collect()} == {"e1": odd, "e2": "B"}
+
+
 def test_unknown_column_fails(spark, scratch):
     _write(f"{scratch}/in", ["earner_uuid", "surprise"], [["e1", "x"]])
     with pytest.raises(UnknownColumnError):

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from umbral.operators.periods import final_results_all_periods
-from umbral.operators.uploads import loaded_upload_rows
+from umbral.operators.uploads import loaded_upload_rows, upsert_earnings, upsert_winners
 from umbral.sources import tables
+from umbral.streaming import current
 from umbral.streaming import uploads as streams
 
 
@@ -60,3 +61,18 @@ def test_stream_results_and_counts_match_batch(spark, data_dir, scratch):
     counts = spark.read.parquet(f"{scratch}/c").select("period", "primary_strategy_scenario", "total_rows", "full_rows")
     expected = streams.scenario_counts(batch)
     assert sorted(rows_of(counts), key=str) == sorted(rows_of(expected), key=str)
+
+
+def test_current_table_whatever_the_order_of_arrival(spark, data_dir, scratch):
+    core, raw = tables.earnings_core(spark, f"{data_dir}/odd"), tables.earnings_uploads(spark, f"{data_dir}/odd")
+    current.start_current_table(core, f"{scratch}/t")
+    # The latest lines arrive first, and some arrive again.
+    late = F.col("received_at") >= F.lit("2026-04-15").cast("timestamp")
+    for i, part in enumerate((raw.where(late), raw.where(~late), raw.limit(20))):
+        part.coalesce(1).write.parquet(f"{scratch}/landing/batch={i}")
+        lines = streams.upload_stream(spark, f"{scratch}/landing", max_files_per_trigger=1)
+        current.start_current_earnings_stream(lines, f"{scratch}/t", f"{scratch}/s", f"{scratch}/cp").awaitTermination()
+    got = current.read_current_table(spark, f"{scratch}/t")
+    assert sorted(rows_of(got.drop("file_name", "line_no")), key=str) == sorted(rows_of(upsert_earnings(core, raw)), key=str)
+    behind = upsert_winners(raw).select("file_name", "line_no", "earner_uuid", "period")
+    assert sorted(rows_of(got.where("file_name IS NOT NULL").select(*behind.columns))) == sorted(rows_of(behind))

@@ -421,3 +421,20 @@ def stream_scenario_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/counts").select(
         "period", "primary_strategy_scenario", "total_rows", "full_rows"
     )
+
+
+def stream_current_earnings(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the table that starts with earnings_core current while the delivered lines arrive."""
+    from umbral.streaming import current
+    from umbral.streaming import uploads as streams
+
+    out = new_folder(spark, "stream_current_earnings")
+    current.start_current_table(_core(spark, folder), f"{out}/earnings")
+    lines = streams.upload_stream(spark, folder, "earnings_uploads.parquet")
+    _await(
+        [
+            current.start_current_earnings_stream(lines, f"{out}/earnings", f"{out}/staging", f"{out}/checkpoint"),
+            streams.start_quarantine_stream(lines, f"{out}/quarantine", f"{out}/quarantine_checkpoint"),
+        ]
+    )
+    return current.read_current_table(spark, f"{out}/earnings")

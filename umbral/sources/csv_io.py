@@ -24,13 +24,17 @@ class MalformedAmountError(ValueError):
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Every field of the headed CSV files as text, selected by header name."""
+    """Every field of the headed CSV files as text, selected by header name.
+
+    Quoted text may hold line breaks, so each file is read by one task; deliver much data in many files.
+    """
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("escape", '"')
+        .option("multiLine", True)
         .csv(path)
     )
     unknown = [c for c in raw.columns if c not in columns]
