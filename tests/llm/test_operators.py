@@ -23,7 +23,7 @@ from umbral.llm.chunks import _newest, newest
 from umbral.llm.common import fold_of
 from umbral.llm.components import connected_components
 from umbral.llm.exact_dedup import deduplicate
-from umbral.llm.line_dedup import drop_shared_lines
+from umbral.llm.line_dedup import drop_shared_lines, may_be_among
 from umbral.llm.mixing import key_bin, mix, mixed, source_targets
 from umbral.llm.neighbours import span_of, with_next
 from umbral.llm.simhash import near_duplicates, one_of_each_group
@@ -200,6 +200,59 @@ def test_passage_goes_though_other_documents_have_its_lines_earlier(spark):
     assert texts == dict(rows) | {11: f"{words(50, 20)}\n{words(51, 20)}", 12: "", 21: c, 22: ""}
 
 
+def cut_texts(spark, rows):
+    return {r["doc_id"]: r["text"] for r in drop_shared_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+
+
+def test_passage_goes_if_only_a_later_holder_has_it_in_that_order(spark):
+    a, b, c = (words(k, 20) for k in (21, 22, 23))
+    new = words(52, 20)
+    rows = [(1, f"{a}\n{b}\n{c}"), (2, f"{c}\n{a}\n{b}"), (3, f"{c}\n{a}\n{b}\n{new}")]
+    assert cut_texts(spark, rows) == {1: rows[0][1], 2: c, 3: new}
+
+
+def test_copies_in_a_script_without_spaces_go(spark):
+    rnd = random.Random(5)
+    text = "".join(chr(rnd.randint(0x4E00, 0x9FFF)) for _ in range(3000))
+    assert cut_texts(spark, [(1, text), (2, text), (3, text[:30]), (4, text[:30])]) == {1: text, 2: "", 3: text[:30], 4: text[:30]}
+
+
+def test_different_texts_under_one_id_lose_only_their_own_lines(spark):
+    passage, other = words(60, 30), words(61, 30)
+    rows = [(1, passage), (2, f"{passage}\n{words(62, 9)}"), (2, f"{other}\n{words(63, 9)}"), (2, other)]
+    found = drop_shared_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).where("doc_id = 2")
+    assert {r["text"] for r in found.collect()} == {words(62, 9), rows[2][1], other}
+
+
+def test_only_lines_of_passages_that_an_earlier_document_has_are_deleted(spark):
+    """Every deleted line lies in a stretch of 15 words or more that stands in an earlier document too."""
+    rnd = random.Random(6)
+    pool = [words(k, rnd.randint(1, 12)) for k in range(70, 82)]
+    rows = [(k, "\n".join(rnd.choice([*pool, "", words(1000 + k, 6)]) for _ in range(rnd.randint(0, 14)))) for k in range(80)]
+    found = drop_shared_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    filled = {k: [(n, line) for n, line in enumerate(text.split("\n")) if line] for k, text in rows}
+    assert sum(len(r["deleted_lines"]) for r in found) > 50
+    for r in found:
+        lines = filled[r["doc_id"]]
+        earlier = ["\n".join(["", *(line for _, line in filled[k]), ""]) for k in range(r["doc_id"])]
+        allowed = set()
+        for i in range(len(lines)):
+            for j in range(i + 1, len(lines) + 1):
+                stretch = [line for _, line in lines[i:j]]
+                if sum(len(line.split()) for line in stretch) >= 15 and any("\n".join(["", *stretch, ""]) in e for e in earlier):
+                    allowed.update(n for n, _ in lines[i:j])
+        assert set(r["deleted_lines"]) <= allowed
+        assert r["text"] == "\n".join(line for n, line in enumerate(dict(rows)[r["doc_id"]].split("\n")) if n not in r["deleted_lines"])
+
+
+def test_filter_lets_no_key_pass_unseen(spark):
+    rows = spark.range(5000).selectExpr("id", "xxhash64(id) AS h")
+    for bitmaps, most in ((2048, 1700), (1, 2200)):
+        flagged = may_be_among(rows, rows.where("id % 3 = 0").selectExpr("h AS key"), F.col("h"), "may", bitmaps).where("may")
+        assert flagged.where("id % 3 = 0").count() == 1667
+        assert flagged.count() <= most
+
+
 def test_order_fingerprint_follows_order_and_copies(spark):
     text = words(1, 200)
     half = text.split()

@@ -8,59 +8,77 @@ earlier document are aligned by patience: those that occur once in both form the
 sequence in the same order, then repeated runs fill the gaps. The lines of the aligned runs are
 deleted from the later document.
 
-The whole text counts as a run too, so that a copy goes even if an earlier document has its
-lines in another order.
+Runs are taken at several sizes, each four times the one before, and aligned size by size. So a
+long passage meets the earliest document that has it in one piece, even if others have parts of
+it earlier and in another order. The whole text counts as a run too.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, StructField, StructType
 
 from umbral.llm.common import stored, text_or_empty
 
-RUNS = ArrayType(StructType([StructField("key", BinaryType()), StructField("at", IntegerType()), StructField("once", BooleanType()), StructField("lines", ArrayType(IntegerType()))]))
-TYPE = pa.list_(pa.struct({"key": pa.binary(), "at": pa.int32(), "once": pa.bool_(), "lines": pa.list_(pa.int32())}))
-WHOLE = -1  # place of the run that is the whole text: before all others
+RUNS = "array<struct<key:binary,scale:int,start:int,end:int,once:boolean>>"
+TYPE = pa.list_(pa.struct({"key": pa.binary(), "scale": pa.int32(), "start": pa.int32(), "end": pa.int32(), "once": pa.bool_()}))
+CUT = pa.struct({"text": pa.string(), "deleted": pa.list_(pa.int32())})
+WHOLE = -1  # scale of the run that is the whole text
+PRIME, BASE = (1 << 127) - 1, 0x5DEECE66D1CE4E5B9
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese characters: scripts without spaces between words.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff]")
+BITMAP = 32768  # bits of one bitmap that Spark aggregates
 
 
-def shortest_runs(words: list[int], least_words: int) -> list[tuple[int, int]]:
-    """First line and end of each shortest run of ``least_words`` that starts or ends with a line, given the lines' ``words``."""
-    total = [0, *accumulate(words)]
+def word_count(line: str) -> int:
+    """Words of a line; three characters of a script without spaces count as one."""
+    return len(line.split()) + (0 if line.isascii() else len(UNSPACED.findall(line)) // 3)
+
+
+def shortest_runs(total: list[int], least_words: int) -> list[tuple[int, int]]:
+    """First line and end of each shortest run of ``least_words`` that starts or ends with a line, given the running ``total`` of the lines' words."""
     runs = set()
-    for i in range(len(words)):
+    for i in range(len(total) - 1):
         end = bisect_left(total, total[i] + least_words)
-        if end <= len(words):
+        if end < len(total):
             runs.add((i, end))
         start = bisect_right(total, total[i + 1] - least_words) - 1
         if start >= 0:
             runs.add((start, i + 1))
-    return sorted(runs)
+    # No shortest run lies inside another one with lines to spare on both sides, so start and end together order them.
+    return sorted(runs, key=sum)
 
 
 def run_keys(text: str, least_words: int) -> list[dict]:
-    """A row for each run of lines with words: ``key`` (128-bit hash of the lines and of how often the run came before),
-    ``at`` (its place, rising from run to run), ``once`` (it does not recur), ``lines`` (their numbers)."""
-    cut = [(n, line.split()) for n, line in enumerate(text.split("\n"))]
-    lines = [(n, " ".join(words).encode(), len(words)) for n, words in cut if words]
-    # No shortest run lies inside another one with lines to spare on both sides, so start and end together order them.
-    runs = [(start + end, start, end) for start, end in shortest_runs([words for _, _, words in lines], least_words)]
-    if runs:
-        runs.append((WHOLE, 0, len(lines)))
-    seen, rows = Counter(), []
-    for at, start, end in runs:
-        run = (at == WHOLE, xxhash.xxh3_128_digest(b"\n".join(line for _, line, _ in lines[start:end])))
-        key = xxhash.xxh3_128_digest(run[1], seed=2 * seen[run] + run[0])
+    """A row for each run: ``key`` (128-bit hash of its lines, its scale and how often the run came before), ``scale``,
+    ``start`` and ``end`` among the lines with words, ``once`` (it does not recur)."""
+    lines = [" ".join(line.split()) for line in text.split("\n") if line.strip()]
+    total = [0, *accumulate(map(word_count, lines))]
+    if total[-1] < least_words:
+        return []
+    runs, scale = [(WHOLE, 0, len(lines))], 0
+    while total[-1] >= least_words * 4**scale:
+        runs += [(scale, start, end) for start, end in shortest_runs(total, least_words * 4**scale)]
+        scale += 1
+    # Sums by powers give the hash of any stretch of lines in constant time.
+    sums, powers = [0], [1]
+    for line in lines:
+        sums.append((sums[-1] * BASE + xxhash.xxh3_128_intdigest(line.encode())) % PRIME)
+        powers.append(powers[-1] * BASE % PRIME)
+    hashes = [(scale, (sums[end] - sums[start] * powers[end - start]) % PRIME) for scale, start, end in runs]
+    times, seen, rows = Counter(hashes), Counter(), []
+    for (scale, start, end), run in zip(runs, hashes):
+        key = xxhash.xxh3_128_digest(b"%d %d %d" % (*run, seen[run]))
         seen[run] += 1
-        rows.append((run, {"key": key, "at": at, "lines": [n for n, _, _ in lines[start:end]]}))
-    return [row | {"once": seen[run] == 1} for run, row in rows]
+        rows.append({"key": key, "scale": scale, "start": start, "end": end, "once": times[run] == 1})
+    return rows
 
 
 def longest_in_order(matches: list[tuple[int, int]]) -> list[int]:
@@ -77,52 +95,91 @@ def longest_in_order(matches: list[tuple[int, int]]) -> list[int]:
     return chain[::-1]
 
 
-def aligned_lines(matches: list[dict]) -> set[int]:
-    """Line numbers to delete from the later document, given the runs that it shares with one earlier document."""
-    rows = sorted({(m["at"], m["there"], m["once"], tuple(m["lines"])) for m in matches})
+def aligned_runs(matches: list[dict]) -> list[tuple[int, int]]:
+    """Start and end of the runs to delete from the later document, given those of one scale that it shares with one earlier document."""
+    rows = sorted({(m["start"] + m["end"], m["there"], m["once"], m["start"], m["end"]) for m in matches})
     anchors = [r for r in rows if r[2]]
     anchors = [anchors[i] for i in longest_in_order([r[:2] for r in anchors])]
     gaps = defaultdict(list)
     starts = [a[0] for a in anchors]
     for r in rows:
         k = bisect_left(starts, r[0])
-        low = anchors[k - 1][1] if k else WHOLE - 1
+        low = anchors[k - 1][1] if k else -1
         high = anchors[k][1] if k < len(anchors) else float("inf")
         if not r[2] and low < r[1] < high:
             gaps[k].append(r)
     aligned = anchors + [own[i] for own in gaps.values() for i in longest_in_order([r[:2] for r in own])]
-    return {line for r in aligned for line in r[3]}
+    return [r[3:] for r in aligned]
+
+
+def covered_lines(runs: list[tuple[int, int]]) -> list[int]:
+    """Numbers of the lines that lie in any of the runs, rising."""
+    lines, reached = [], 0
+    for start, end in sorted(runs):
+        lines += range(max(start, reached), end)
+        reached = max(reached, end)
+    return lines
+
+
+def without_lines(text: str, lost: list[int]) -> dict:
+    """The text without the lines ``lost``, numbered among those with words, and their numbers among all lines."""
+    lines = text.split("\n")
+    filled = [n for n, line in enumerate(lines) if line.strip()]
+    gone = [filled[n] for n in lost]
+    left = set(gone)
+    return {"text": "\n".join(line for n, line in enumerate(lines) if n not in left), "deleted": gone}
+
+
+def text_key(text: str) -> Column:
+    """Tells apart rows that share an id."""
+    return F.xxhash64(F.col(text))
 
 
 def shared_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", least_words: int = 15) -> DataFrame:
-    """Documents that lose lines: ``id`` and ``lines``, the numbers of those lines from 0.
+    """Documents that lose lines: ``id``, ``text_key`` and ``lines``, the numbers of those lines from 0, among lines with words.
 
-    A document is earlier if its id is smaller. Rows that repeat an id count as one
-    document; rows without an id neither lose lines nor take any from others.
+    A document is earlier if its id is smaller. Rows that repeat an id take no lines from
+    each other; rows without an id neither lose lines nor take any from others.
     """
 
     @F.arrow_udf(RUNS)
     def keys(texts: pa.Array) -> pa.Array:
         return pa.array([run_keys(t, least_words) for t in texts.to_pylist()], TYPE)
 
-    found = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("id"), F.inline(keys(text_or_empty(text))))
+    found = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("id"), text_key(text).alias("text_key"), F.inline(keys(text_or_empty(text))))
     runs = stored(found, "runs")
-    first = runs.groupBy("key").agg(F.min(F.struct("id", "at", "once")).alias("first"), F.max("id").alias("last")).where("last > first.id")
+    place = F.struct("id", (F.col("start") + F.col("end")).alias("there"), "once")
+    first = runs.groupBy("key").agg(F.min(place).alias("first"), F.max("id").alias("last")).where("last > first.id")
     matches = runs.join(stored(first.select("key", "first"), "first-runs"), "key").where("id > first.id")
-    match = F.struct("at", F.col("first.at").alias("there"), "lines", (F.col("once") & F.col("first.once")).alias("once"), F.col("first.id").alias("other"))
+    match = F.struct("scale", "start", "end", "first.there", (F.col("once") & F.col("first.once")).alias("once"), F.col("first.id").alias("other"))
 
-    @F.arrow_udf(ArrayType(IntegerType()))
+    @F.arrow_udf("array<int>")
     def deleted(documents: pa.Array) -> pa.Array:
         out = []
         for matches in documents.to_pylist():
-            by_other = defaultdict(list)
+            together = defaultdict(list)
             for m in matches:
-                by_other[m["other"]].append(m)
-            out.append(sorted({line for own in by_other.values() for line in aligned_lines(own)}))
+                together[m["other"], m["scale"]].append(m)
+            out.append(covered_lines([run for own in together.values() for run in aligned_runs(own)]))
         return pa.array(out, pa.list_(pa.int32()))
 
-    # A document's matches are at most twice as many as its lines, and one.
-    return matches.groupBy("id").agg(F.collect_list(match).alias("matches")).select("id", deleted("matches").alias("lines")).where("size(lines) > 0")
+    # At each scale a document has at most twice as many matches as lines.
+    grouped = matches.groupBy("id", "text_key").agg(F.collect_list(match).alias("matches"))
+    return grouped.select("id", "text_key", deleted("matches").alias("lines")).where("size(lines) > 0")
+
+
+def may_be_among(docs: DataFrame, keys: DataFrame, key: Column, flag: str, bitmaps: int = 2048) -> DataFrame:
+    """``docs`` with the column ``flag``: false only if ``key`` is surely not in ``keys`` (a column ``key`` of 64-bit hashes).
+
+    The keys are marked in at most ``bitmaps`` bitmaps of 4 KB, which go to every executor
+    whatever the number of keys. The more keys, the more rows are flagged without need.
+    """
+    slot = lambda k: F.pmod(k, F.lit(bitmaps * BITMAP))
+    of, bit = (lambda k: F.floor(slot(k) / BITMAP)), (lambda k: slot(k) % BITMAP)
+    marked = keys.groupBy(of(F.col("key")).alias("__of")).agg(F.bitmap_construct_agg(bit(F.col("key"))).alias("__bits"))
+    byte = F.conv(F.hex(F.substring("__bits", F.floor(bit(key) / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    both = docs.join(F.broadcast(marked), of(key) == F.col("__of"), "left")
+    return both.withColumn(flag, F.coalesce(F.getbit(byte, (bit(key) % 8).cast("int")) == 1, F.lit(False))).drop("__of", "__bits")
 
 
 def drop_shared_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", least_words: int = 15) -> DataFrame:
@@ -130,11 +187,19 @@ def drop_shared_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", l
 
     ``deleted_lines`` has the numbers of the lines deleted, from 0, and is empty where a text is
     unchanged. A document all of whose lines go keeps its row with an empty text; null texts
-    stay null. A column of ``docs`` named ``deleted_lines`` is replaced.
+    stay null. A column of ``docs`` named ``deleted_lines`` is replaced. ``docs`` is read three
+    times; only texts that may lose lines are shuffled.
     """
-    lost = stored(shared_lines(docs, id, text, least_words), "deleted-lines").select(F.col("id").alias("__id"), F.col("lines").alias("__lines"))
-    both = docs.drop("deleted_lines").join(lost, F.col(id) == F.col("__id"), "left")
-    lines = F.split(F.col(text), "\n")
-    kept = F.array_join(F.filter(lines, lambda line, n: ~F.array_contains(F.col("__lines"), n)), "\n")
-    cut = both.withColumn(text, F.when(F.col("__lines").isNull(), F.col(text)).otherwise(kept))
-    return cut.withColumn("deleted_lines", F.coalesce("__lines", F.array().cast("array<int>"))).drop("__id", "__lines")
+    lost = stored(shared_lines(docs, id, text, least_words), "deleted-lines").select(F.col("id").alias("__id"), F.col("text_key").alias("__key"), F.col("lines").alias("__lines"))
+    hashed = lost.select(F.xxhash64("__id", "__key").alias("key"))
+    flagged = may_be_among(docs.drop("deleted_lines"), hashed, F.xxhash64(F.col(id), text_key(text)), "__may")
+
+    @F.arrow_udf("struct<text:string,deleted:array<int>>")
+    def cut(texts: pa.Array, lines: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), lines.to_pylist())
+        return pa.array([without_lines(t, gone) if gone else {"text": t, "deleted": []} for t, gone in pairs], CUT)
+
+    apart = flagged.where("NOT __may").withColumn("deleted_lines", F.array().cast("array<int>")).drop("__may")
+    joined = flagged.where("__may").join(lost, (F.col(id) == F.col("__id")) & (text_key(text) == F.col("__key")), "left")
+    changed = joined.withColumn("__cut", cut(text, "__lines")).withColumns({text: F.col("__cut.text"), "deleted_lines": F.col("__cut.deleted")})
+    return apart.unionByName(changed.drop("__may", "__id", "__key", "__lines", "__cut"))
