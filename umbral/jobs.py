@@ -438,3 +438,14 @@ def stream_current_earnings(spark: SparkSession, folder: str) -> DataFrame:
         ]
     )
     return current.read_current_table(spark, f"{out}/earnings")
+
+
+def stream_closed_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Close each month's books once while the delivered lines arrive; lines that come later are counted apart."""
+    from umbral.streaming import closing
+    from umbral.streaming import uploads as streams
+
+    out = new_folder(spark, "stream_closed_months")
+    lines = streams.upload_stream(spark, folder, "earnings_uploads.parquet")
+    _await([closing.start_closing_stream(lines, tables.threshold_parameters(spark, folder), out, f"{out}/checkpoint")])
+    return closing.read_closed_months(spark, out)
