@@ -171,6 +171,19 @@ def test_exact_duplicates_go_on_from_the_state(spark, scratch):
     assert {tuple(r)[:4] for r in deduplicate(spark, f"{scratch}/docs", folder=f"{scratch}/state").collect()} == {(1, 2, 2, False), (2, 2, 2, True)}
 
 
+def test_exact_duplicates_after_files_were_replaced_or_removed(spark, scratch):
+    def found(mode, *rows):
+        spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1).write.mode(mode).parquet(f"{scratch}/docs")
+        return {tuple(r)[:4] for r in deduplicate(spark, f"{scratch}/docs", folder=f"{scratch}/state").collect()}
+
+    rows = [(1, "same text"), (2, "same text"), (3, "another")]
+    want = {(1, 2, 2, False), (2, 2, 2, True), (3, 3, 1, True)}
+    assert found("append", *rows) == want
+    assert found("overwrite", *rows) == want
+    assert found("overwrite", rows[0], rows[2]) == {(1, 1, 1, True), (3, 3, 1, True)}
+    assert found("append", (4, "another")) == {(1, 1, 1, True), (3, 4, 2, False), (4, 4, 2, True)}
+
+
 def test_shared_passage_leaves_the_later_document_only(docs, empty):
     rows = {r["doc_id"]: r for r in drop_shared_lines(docs).collect()}
     assert PASSAGE in rows[9]["text"]

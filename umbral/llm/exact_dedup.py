@@ -67,6 +67,9 @@ def deduplicate(spark: SparkSession, path: str, id: str = "doc_id", text: str =
     that id, the last one stored. Null counts as the empty text, and a null id as
     smaller than any other. Texts are equal when their bytes are: should two different
     texts share a digest, each forms its own group.
+
+    With a ``folder`` kept from an earlier run only new files are read into the state. Files may have
+    been added, removed or replaced by others since, but none changed under its old name.
     """
     seen = stored(update_seen(spark, path, id, text, folder or new_folder(spark, "seen-texts")), "seen")
     rows = _located(spark.read.parquet(path), id, text)
@@ -76,7 +79,9 @@ def deduplicate(spark: SparkSession, path: str, id: str = "doc_id", text: str =
     alone = found.where("stays_at IS NULL").select("id", F.col("id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"), F.lit(True).alias("kept"), "digest")
 
     again = found.where("stays_at IS NOT NULL")
-    staying = stored(again.where("at = stays_at").select("digest", F.col("content").alias("staying")), "staying")
+    # The text at the place that the state names; if that file is gone, the text of another row.
+    place = F.struct(F.col("at") == F.col("stays_at"), "id", "at")
+    staying = stored(again.groupBy("digest").agg(F.max_by("content", place).alias("staying")), "staying")
     # A text that differs from the one its digest stands for is grouped by itself.
     compared = stored(
         again.join(staying, "digest").select("id", "at", "digest", F.when(F.col("content") != F.col("staying"), F.col("content")).alias("other")), "compared"
