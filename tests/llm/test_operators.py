@@ -339,6 +339,36 @@ def test_mix_reaches_targets_and_repeats_itself(spark, docs, empty):
     assert mix(empty).count() == 0
 
 
+def test_mix_selects_like_a_plain_sort_by_key(spark):
+    rows = [(i % 70 or None, words(i % 90, i % 13), f"s{i % 3}" if i % 5 else None) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    weight = F.when(F.length("text") % 2 == 0, 0.2).otherwise(0.0)
+    chance = (F.pmod(F.xxhash64(F.lit(1), "doc_id", "text"), F.lit(1 << 52)) + 0.5) / 2.0**52
+    keyed = docs.select("source", "doc_id", (-F.log(chance) / F.greatest(weight, F.lit(0.01))).alias("key"), F.size(F.filter(F.split("text", " "), lambda w: w != "")).alias("size")).collect()
+    got = mix(docs, quality=weight).collect()
+    targets = {r["source_size"]: r["target"] for r in got}
+    want = []
+    for source in {r["source"] for r in keyed}:
+        own = sorted((r["key"], r["size"], r["doc_id"]) for r in keyed if r["source"] == source)
+        total, before = sum(size for _, size, _ in own), 0
+        epochs = int(targets[total] / total + 1e-12)
+        for _, size, i in own:
+            want.append((str(i), size, epochs + (before + size / 2 < targets[total] - epochs * total)))
+            before += size
+    sized = lambda found: sorted(x for x in found if x[1])  # rows without words may go either way
+    assert sized((str(r["doc_id"]), r["size"], r["copies"]) for r in got) == sized(want)
+
+
+def test_sources_of_equal_rows_meet_their_targets(spark):
+    notice = words(1, 7)
+    rows = [(None, notice, "a", k) for k in range(900)] + [(5, notice, "b", k) for k in range(500)] + [(k, words(k, 7), "c", k) for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, doc int")
+    plan = {r["source_size"]: r["target"] for r in mix(docs).select("source_size", "target").distinct().collect()}
+    taken = {r["source"]: r["count"] for r in mixed(docs).groupBy("source").count().collect()}
+    for source, n in (("a", 900), ("b", 500), ("c", 300)):
+        assert taken[source] * 7 == pytest.approx(plan[n * 7], abs=7)
+
+
 def test_warc_round_trip(spark):
     html = "<p>" + words(3, 50) + "</p>"
     rows = [(5, "http://a/ b", html), (2, None, html), (7, "u", html), (3, "u", None), (4, "u", ""), (6, "ü\r\nX: y", "short"), (8, "u", "short"), (None, "u", "Ü" * 200), (9, "u", words(4, 30_000))]

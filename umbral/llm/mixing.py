@@ -3,6 +3,9 @@
 Every document gets an exponential key scaled by its quality weight; the smallest keys are taken
 first. A source whose target exceeds its size is first taken whole as often as it fits, and
 only the rest is selected by key, as far as the running sum of sizes reaches.
+
+Only the row at which a source's running sum reaches its target is searched for. Every row then
+compares itself with that one, so texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -13,13 +16,7 @@ from pyspark.sql import functions as F
 from umbral.llm.common import WORD, stored, text_or_empty
 
 BINS_PER_E = 512  # bins of keys while these grow by the factor e
-EDGE = r"[^\x20\x09-\x0D]"
-
-
-def clean_word_share(text: str = "text") -> Column:
-    """Quality weight of a text, 0.1 to 1: the share of its words that are letters, with one mark after them at most."""
-    clean = F.regexp_count(F.col(text), F.lit(rf"(?<!{EDGE})\p{{L}}+[.,;:?!]?(?!{EDGE})"))
-    return F.greatest(F.lit(0.1), F.coalesce(clean / F.nullif(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)), F.lit(0.0)))
+LEAST_WEIGHT = 0.01
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_epochs: int = 3) -> DataFrame:
@@ -50,40 +47,66 @@ def key_bin(key: Column) -> Column:
     return F.floor(F.log(key) * BINS_PER_E)
 
 
-def mix(docs: DataFrame, id: str = "doc_id", source: str = "source", text: str = "text", quality: Column | None = None, seed: int = 1) -> DataFrame:
-    """One row per row of ``docs``: ``id``, ``size`` (words), ``source_size``, ``target``, ``copies``, ``taken`` (words).
+def boundary_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each source the last row, in order of ``key`` and ``row``, before which fewer words than ``wanted`` lie.
 
-    The selection depends on ids, texts and ``seed`` alone, so reruns agree, and repeated
-    rows are told apart by position only. Null texts have size 0; null is a source of its own.
+    The search narrows from a bin of keys to one key, to one stored part of its rows and to the
+    row, so no task orders more than a sliver of a source, however many rows are equal. Returns
+    ``from``, ``wanted``, ``before`` (words before the row), ``words`` (its own) and ``at_key``, ``at_row``.
     """
-    weight = clean_word_share(text) if quality is None else quality
-    chance = (F.pmod(F.xxhash64(F.lit(seed), id, text), F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
-    rows = stored(
-        docs.select(
-            F.col(id).alias("id"),
-            F.col(source).alias("source"),
-            F.regexp_count(text_or_empty(text), F.lit(WORD)).cast("bigint").alias("size"),
-            (-F.log(chance) / weight).alias("key"),
-        ).withColumn("bin", key_bin(F.col("key"))),
-        "mix-keys",
+    found = wanted.select("from", "wanted", F.lit(0).cast("bigint").alias("before"))
+    same = F.col("source").eqNullSafe(F.col("from"))
+    ats: list[str] = []
+    for level in ("bin", "key", "part", "row"):
+        sums = rows.join(found, same).groupBy("from", "wanted", "before", *ats, level).agg(F.sum("size").alias("words"))
+        earlier = Window.partitionBy("from").orderBy(level).rowsBetween(Window.unboundedPreceding, -1)
+        reached = sums.withColumn("before", F.col("before") + F.coalesce(F.sum("words").over(earlier), F.lit(0))).where("before < wanted")
+        last = reached.groupBy("from", "wanted", *ats).agg(F.max(F.struct(level, "before", "words")).alias("last"))
+        found = stored(last.select("from", "wanted", *ats, F.col(f"last.{level}").alias(f"at_{level}"), "last.before", "last.words"), f"mix-{level}").drop(*(["words"] if level != "row" else []))
+        same = same & (F.col(level) == F.col(f"at_{level}"))
+        ats.append(f"at_{level}")
+    return found
+
+
+def _taken(docs: DataFrame, carried: list[str], id: str, source: str, text: str, quality: Column | None, seed: int) -> DataFrame:
+    """The columns ``carried`` of every row, as ``doc``, with its ``size``, ``source_size``, ``target`` and ``copies``."""
+    weight = F.greatest(F.lit(LEAST_WEIGHT), F.lit(1.0) if quality is None else quality)
+    chance = (F.pmod(F.xxhash64(F.lit(seed), F.col(id), F.col(text)), F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
+    keyed = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in carried]).alias("doc"),
+        F.col(source).alias("source"),
+        F.regexp_count(text_or_empty(text), F.lit(WORD)).cast("bigint").alias("size"),
+        (-F.log(chance) / weight).alias("key"),
+        # Tells equal rows apart; once stored, it stays the same.
+        F.monotonically_increasing_id().alias("row"),
     )
-    # The running sum in order of keys: first over bins of keys, then inside each bin.
-    bins = stored(rows.groupBy("source", "bin").agg(F.sum("size").alias("words")), "mix-bins")
-    targets = source_targets(bins.groupBy("source").agg(F.sum("words").alias("source_size")))
+    rows = stored(keyed, "mix-rows").withColumns({"bin": key_bin(F.col("key")), "part": F.shiftright("row", 33)})
+    targets = stored(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size"))), "mix-targets")
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-12)).otherwise(0)
-    before = F.coalesce(F.sum("words").over(Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    planned = bins.withColumn("before", before).alias("b").join(targets.withColumn("epochs", epochs).alias("t"), F.col("b.source").eqNullSafe(F.col("t.source")))
-    plan = stored(planned.select(F.col("b.source").alias("from"), F.col("bin").alias("of"), "before", "source_size", "target", "epochs"), "mix-plan")
-
-    placed = rows.join(plan, F.col("source").eqNullSafe(F.col("from")) & (F.col("bin") == F.col("of")))
-    upto = F.col("before") + F.sum("size").over(Window.partitionBy("from", "of").orderBy("key", "id").rowsBetween(Window.unboundedPreceding, 0))
-    selected = upto - F.col("size") / 2 < F.col("target") - F.col("epochs") * F.col("source_size")
-    copies = placed.withColumn("copies", F.col("epochs") + selected.cast("bigint"))
-    return copies.select(F.col("id").alias(id), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
-
-
-def mixed(docs: DataFrame, id: str = "doc_id", source: str = "source", text: str = "text", seed: int = 1) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, each as often as the mix takes it."""
-    copies = mix(docs, id, source, text, seed=seed).where("copies > 0").groupBy(F.col(id).alias("__id")).agg(F.max("copies").alias("__copies"))
-    repeated = docs.join(copies, F.col(id).eqNullSafe(F.col("__id"))).withColumn("__turn", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("__copies"))))
-    return repeated.select(*[repeated[f"`{c}`"] for c in docs.columns])
+    plan = targets.select(F.col("source").alias("from"), "source_size", "target", epochs.alias("epochs")).withColumn("wanted", F.col("target") - F.col("epochs") * F.col("source_size"))
+    ends = boundary_rows(rows, plan).drop("wanted").withColumnRenamed("from", "of")
+    plan = stored(plan.join(ends, F.col("from").eqNullSafe(F.col("of")), "left").drop("of"), "mix-plan")
+
+    # The row at the boundary is selected if more than half of it is wanted.
+    at_end = (F.col("row") == F.col("at_row")) & (F.col("before") + F.col("words") / 2 < F.col("wanted"))
+    selected = (F.col("key") < F.col("at_key")) | (F.col("key") == F.col("at_key")) & ((F.col("row") < F.col("at_row")) | at_end)
+    copies = F.col("epochs") + F.coalesce(selected, F.lit(False)).cast("bigint")
+    return rows.join(plan, F.col("source").eqNullSafe(F.col("from"))).select("doc", "size", "source_size", "target", copies.alias("copies"))
+
+
+def mix(docs: DataFrame, id: str = "doc_id", source: str = "source", text: str = "text", quality: Column | None = None, seed: int = 1) -> DataFrame:
+    """One row per row of ``docs``: ``id``, ``size`` (words), ``source_size``, ``target``, ``copies``, ``taken`` (words).
+
+    ``quality`` is a weight of 0 to 1, 1 for all if left out; documents of twice the weight are
+    selected about twice as readily. The selection depends on ids, texts, weights and ``seed``
+    alone, so reruns agree; of equal rows, any may be the ones selected. Null texts have size 0;
+    null is a source of its own. Ids may be null or repeated.
+    """
+    rows = _taken(docs, [id], id, source, text, quality, seed)
+    return rows.select(F.col(f"doc.`{id}`").alias(id), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def mixed(docs: DataFrame, id: str = "doc_id", source: str = "source", text: str = "text", quality: Column | None = None, seed: int = 1) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, each as often as ``mix`` takes it."""
+    rows = _taken(docs, docs.columns, id, source, text, quality, seed).where("copies > 0")
+    return rows.select("doc", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("copies")))).select("doc.*")

@@ -78,8 +78,10 @@ def token_file_round_trip(spark: SparkSession, folder: str, tokenizers: str | No
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document a mix of the sources at weights 1, 2 and 3 takes."""
-    return mix(_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken", "copies")
+    """How many words of every document a mix of the sources at weights 1, 2 and 3 takes, good documents first."""
+    docs = _table(spark, folder, "documents")
+    model = quality.train_on(docs, _table(spark, folder, "labels"))
+    return mix(docs, quality=F.round(quality.quality_score("text", model), 2)).select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
