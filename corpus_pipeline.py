@@ -3,13 +3,17 @@
 Each stage takes the session, the documents that the stage before kept and the folder of the input
 tables. Between stages the documents are written to shared storage and read again, so a lost
 executor never costs more than the stage at hand.
+
+Null texts count as empty ones. Rows may repeat, ids may be null or repeated, and an empty table
+passes through. All stages but the last return the columns they were given, whatever their names;
+the last one puts ``token_ids`` and ``intact`` in place of ``text`` and of columns so named.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from umbral.llm import quality
@@ -23,10 +27,15 @@ from umbral.sources.tables import table_path
 LEAST_QUALITY = 0.7
 
 
+def learned_quality(spark: SparkSession, sf_dir: str) -> Column:
+    """Quality of ``text``, 0 to 1, as learned from the labelled rows of the table ``documents``."""
+    documents, labels = (spark.read.parquet(table_path(sf_dir, name)) for name in ("documents", "labels"))
+    return quality.quality_score("text", quality.train_on(documents, labels))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the line classifier scores 0.7 or more."""
-    model = quality.train_on(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return docs.where(quality.quality_score("text", model) >= LEAST_QUALITY)
+    return docs.where(learned_quality(spark, sf_dir) >= LEAST_QUALITY)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +51,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents selected, or repeated, so that the sources stand at their target weights."""
-    return mixed(docs)
+    """Documents selected, or repeated, so that the sources stand at their target weights; better ones come first."""
+    return mixed(docs, quality=F.round(learned_quality(spark, sf_dir), 2))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
