@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from umbral.sources.workspace import new_folder, stored
 
-__all__ = ["WORD", "bounded_sample", "fold_of", "new_folder", "stored", "text_or_empty"]
+__all__ = ["WORD", "bounded_sample", "fold_of", "in_parts", "new_folder", "stored", "text_or_empty"]
 
 # A word is a run of anything but the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -22,6 +25,15 @@ def fold_of(key: str, folds: int) -> Column:
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit(""))) % folds
 
 
+def in_parts(make: Callable[..., list], result: pa.DataType, *columns: pa.Array, rows: int = 250) -> pa.Array:
+    """Array of what ``make`` returns for lists of the columns' values, a few rows at a time.
+
+    Python objects take many times the memory of Arrow data, and a worker does not give it back.
+    """
+    parts = [pa.array(make(*(c[i : i + rows].to_pylist() for c in columns)), result) for i in range(0, len(columns[0]), rows)]
+    return pa.concat_arrays(parts) if parts else pa.array([], result)
+
+
 def bounded_sample(df: DataFrame, by: str, per_value: int, max_values: int | None = None, max_rows: int | None = None) -> DataFrame:
     """Up to about ``per_value`` rows, and one at least, for each of the ``max_values`` most frequent values of ``by``, or for all.
 

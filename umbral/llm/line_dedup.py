@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from umbral.llm.common import stored, text_or_empty
+from umbral.llm.common import in_parts, stored, text_or_empty
 
 RUNS = "array<struct<key:binary,scale:int,start:int,end:int,once:boolean>>"
 TYPE = pa.list_(pa.struct({"key": pa.binary(), "scale": pa.int32(), "start": pa.int32(), "end": pa.int32(), "once": pa.bool_()}))
@@ -121,6 +121,14 @@ def covered_lines(runs: list[tuple[int, int]]) -> list[int]:
     return lines
 
 
+def lines_to_delete(matches: list[dict]) -> list[int]:
+    """Lines of a document that lie in runs aligned with an earlier document, given all runs it shares with any."""
+    together = defaultdict(list)
+    for m in matches:
+        together[m["other"], m["scale"]].append(m)
+    return covered_lines([run for own in together.values() for run in aligned_runs(own)])
+
+
 def without_lines(text: str, lost: list[int]) -> dict:
     """The text without the lines ``lost``, numbered among those with words, and their numbers among all lines."""
     lines = text.split("\n")
@@ -144,7 +152,7 @@ def shared_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", least_
 
     @F.arrow_udf(RUNS)
     def keys(texts: pa.Array) -> pa.Array:
-        return pa.array([run_keys(t, least_words) for t in texts.to_pylist()], TYPE)
+        return in_parts(lambda part: [run_keys(t, least_words) for t in part], TYPE, texts)
 
     found = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("id"), text_key(text).alias("text_key"), F.inline(keys(text_or_empty(text))))
     runs = stored(found, "runs")
@@ -155,13 +163,7 @@ def shared_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", least_
 
     @F.arrow_udf("array<int>")
     def deleted(documents: pa.Array) -> pa.Array:
-        out = []
-        for matches in documents.to_pylist():
-            together = defaultdict(list)
-            for m in matches:
-                together[m["other"], m["scale"]].append(m)
-            out.append(covered_lines([run for own in together.values() for run in aligned_runs(own)]))
-        return pa.array(out, pa.list_(pa.int32()))
+        return in_parts(lambda part: [lines_to_delete(matches) for matches in part], pa.list_(pa.int32()), documents)
 
     # At each scale a document has at most twice as many matches as lines.
     grouped = matches.groupBy("id", "text_key").agg(F.collect_list(match).alias("matches"))
@@ -196,8 +198,8 @@ def drop_shared_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", l
 
     @F.arrow_udf("struct<text:string,deleted:array<int>>")
     def cut(texts: pa.Array, lines: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), lines.to_pylist())
-        return pa.array([without_lines(t, gone) if gone else {"text": t, "deleted": []} for t, gone in pairs], CUT)
+        both = lambda *part: [without_lines(t, gone) if gone else {"text": t, "deleted": []} for t, gone in zip(*part)]
+        return in_parts(both, CUT, texts, lines)
 
     apart = flagged.where("NOT __may").withColumn("deleted_lines", F.array().cast("array<int>")).drop("__may")
     joined = flagged.where("__may").join(lost, (F.col(id) == F.col("__id")) & (text_key(text) == F.col("__key")), "left")
