@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from umbral.llm import language_id, order_minhash, quality, simhash
 from umbral.llm.bpe import SPLIT, BytePairEncoder, bpe_decode, bpe_encode, bpe_encode_and_decode
 from umbral.llm.chunks import _newest, newest
-from umbral.llm.common import fold_of
+from umbral.llm.common import fold_of, stored
 from umbral.llm.components import connected_components
 from umbral.llm.exact_dedup import deduplicate
 from umbral.llm.line_dedup import drop_shared_lines, may_be_among
@@ -123,6 +123,13 @@ def test_golay_keys_find_every_pair_within_four_bits(spark):
     assert {tuple(r) for r in simhash.near_pairs(spark.createDataFrame([(p,) for p in signed], "print bigint")).collect()} == want
 
 
+def test_tables_of_fuzzy_keys_are_not_broadcast(spark):
+    # A key table has some twenty rows or more a fingerprint, so it outgrows the driver while the fingerprints still look small.
+    pairs = simhash.near_pairs(stored(spark.createDataFrame([(1,), (3,)], "print bigint"), "prints"))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in pairs.collect()] == [(1, 3)]
+
+
 def test_near_duplicates_link_over_others_and_leave_one(docs, empty):
     found = {(r[0], r[2]) for r in near_duplicates(docs).collect()}
     assert {(1, 1), (5, 1), (2, 2), (3, 2), (4, 2)} <= found

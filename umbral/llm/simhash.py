@@ -126,7 +126,8 @@ def near_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
     a = prints.select(F.col("print").alias("a"), F.explode(index_keys("print")).alias("key"))
     b = prints.select(F.col("print").alias("b"), F.explode(search_keys("print")).alias("key"))
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return a.join(b, (a.key == b.key) & (F.col("a") < F.col("b")) & (apart <= max_distance)).select("a", "b").distinct()
+    # Spark takes a table for no longer once its keys are exploded, and would broadcast it.
+    return a.hint("merge").join(b, (a.key == b.key) & (F.col("a") < F.col("b")) & (apart <= max_distance)).select("a", "b").distinct()
 
 
 def with_roots(groups: DataFrame, max_distance: int) -> DataFrame:
