@@ -19,6 +19,7 @@ from umbral.plans import deliveries
 from umbral.schema import EARNINGS_SCHEMA, FULL, UPLOAD_SCHEMA
 from umbral.sources import tables
 from umbral.sources.earnings_store import read_earnings_table
+from umbral.sources.workspace import stored
 
 NIL = "00000000-0000-0000-0000-000000000000"
 
@@ -172,3 +173,11 @@ def test_identifiers_up_to_two_errors_apart_are_found(spark):
     core = spark.createDataFrame([core_row(x, "2026-01", 1) for x in [*loaded, None]], EARNINGS_SCHEMA)
     got = identifiers.mistyped_earner_ids(spark.createDataFrame([(x,) for x in [*typed, None]], "typed_id string"), core)
     assert sorted(map(tuple, got.collect())) == sorted((t, x, d) for t in typed for x in loaded if 1 <= (d := distance(t, x)) <= 2)
+
+
+def test_tables_of_identifier_parts_are_not_broadcast(spark):
+    # A typed text asks for up to 75 parts, so the table of parts outgrows the driver while the texts still look small.
+    typed = stored(spark.createDataFrame([("abcdef",)], "typed_id string"), "typed")
+    pairs = identifiers.mistyped_earner_ids(typed, spark.createDataFrame([core_row("abcdeg", "2026-01", 1)], EARNINGS_SCHEMA))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in pairs.collect()] == [("abcdef", "abcdeg", 1)]
