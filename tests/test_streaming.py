@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
+from umbral import jobs
 from umbral.operators.periods import final_results_all_periods
 from umbral.operators.uploads import loaded_upload_rows, upsert_earnings, upsert_winners
 from umbral.sources import tables
@@ -76,3 +77,21 @@ def test_current_table_whatever_the_order_of_arrival(spark, data_dir, scratch):
     assert sorted(rows_of(got.drop("file_name", "line_no")), key=str) == sorted(rows_of(upsert_earnings(core, raw)), key=str)
     behind = upsert_winners(raw).select("file_name", "line_no", "earner_uuid", "period")
     assert sorted(rows_of(got.where("file_name IS NOT NULL").select(*behind.columns))) == sorted(rows_of(behind))
+
+
+def test_stream_jobs_read_tables_of_several_files(spark, data_dir, scratch):
+    odd, folder = f"{data_dir}/odd", f"{scratch}/tables"
+    raw = tables.earnings_uploads(spark, odd)
+    raw.repartition(3).write.parquet(f"{folder}/earnings_uploads.parquet")
+    tables.earnings_core(spark, odd).write.parquet(f"{folder}/earnings_core.parquet")
+    tables.threshold_parameters(spark, odd).write.parquet(f"{folder}/threshold_parameters.parquet")
+    for job in (jobs.stream_final_results, jobs.stream_scenario_counts, jobs.stream_current_earnings, jobs.stream_closed_months):
+        got, one_file = job(spark, folder), job(spark, odd)
+        assert got.count() and sorted(rows_of(got), key=str) == sorted(rows_of(one_file), key=str)
+
+
+def test_stream_jobs_without_loadable_lines_return_no_rows(spark, data_dir, scratch):
+    odd, folder = f"{data_dir}/odd", f"{scratch}/tables"
+    tables.earnings_uploads(spark, odd).limit(0).write.parquet(f"{folder}/earnings_uploads.parquet")
+    tables.threshold_parameters(spark, odd).write.parquet(f"{folder}/threshold_parameters.parquet")
+    assert jobs.stream_final_results(spark, folder).count() == 0

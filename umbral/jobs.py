@@ -394,21 +394,22 @@ def stream_final_results(spark: SparkSession, folder: str) -> DataFrame:
     from umbral.streaming import uploads as streams
 
     out = job_dir(spark, "stream_final_results", folder)
-    lines = streams.upload_stream(spark, folder, "earnings_uploads.parquet")
+    lines = streams.uploads_table_stream(spark, folder)
     parameters = tables.threshold_parameters(spark, folder)
     _await(
         streams.start_results_stream(
             lines, parameters, f"{out}/results", f"{out}/checkpoint", quarantine_path=f"{out}/quarantine"
         )
     )
-    return spark.read.parquet(f"{out}/results").select(*streams.STREAM_RESULT_COLUMNS)
+    schema = streams.classified_lines(lines, parameters).select(*streams.STREAM_RESULT_COLUMNS).schema
+    return spark.read.schema(schema).parquet(f"{out}/results").select(*streams.STREAM_RESULT_COLUMNS)
 
 
 def stream_scenario_counts(spark: SparkSession, folder: str) -> DataFrame:
     from umbral.streaming import uploads as streams
 
     out = job_dir(spark, "stream_scenario_counts", folder)
-    lines = streams.upload_stream(spark, folder, "earnings_uploads.parquet")
+    lines = streams.uploads_table_stream(spark, folder)
     parameters = tables.threshold_parameters(spark, folder)
     _await(
         [streams.start_scenario_counts_stream(lines, parameters, f"{out}/counts", f"{out}/checkpoint")]
@@ -430,7 +431,7 @@ def stream_current_earnings(spark: SparkSession, folder: str) -> DataFrame:
 
     out = new_folder(spark, "stream_current_earnings")
     current.start_current_table(_core(spark, folder), f"{out}/earnings")
-    lines = streams.upload_stream(spark, folder, "earnings_uploads.parquet")
+    lines = streams.uploads_table_stream(spark, folder)
     _await(
         [
             current.start_current_earnings_stream(lines, f"{out}/earnings", f"{out}/staging", f"{out}/checkpoint"),
@@ -446,6 +447,6 @@ def stream_closed_months(spark: SparkSession, folder: str) -> DataFrame:
     from umbral.streaming import uploads as streams
 
     out = new_folder(spark, "stream_closed_months")
-    lines = streams.upload_stream(spark, folder, "earnings_uploads.parquet")
+    lines = streams.uploads_table_stream(spark, folder)
     _await([closing.start_closing_stream(lines, tables.threshold_parameters(spark, folder), out, f"{out}/checkpoint")])
     return closing.read_closed_months(spark, out)

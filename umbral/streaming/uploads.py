@@ -56,6 +56,12 @@ def upload_stream(
     return reader.parquet(folder)
 
 
+def uploads_table_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of ``<folder>/earnings_uploads.parquet`` as they arrive, be it one file or a folder of files."""
+    # A pattern may match either; a plain path would have to be a folder.
+    return upload_stream(spark, f"{folder.rstrip('/')}/earnings_uploads.parque[t]")
+
+
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
