@@ -85,6 +85,8 @@ def test_stream_jobs_read_tables_of_several_files(spark, data_dir, scratch):
     raw.repartition(3).write.parquet(f"{folder}/earnings_uploads.parquet")
     tables.earnings_core(spark, odd).write.parquet(f"{folder}/earnings_core.parquet")
     tables.threshold_parameters(spark, odd).write.parquet(f"{folder}/threshold_parameters.parquet")
+    want = loaded_upload_rows(raw, keep_source=True)
+    assert sorted(rows_of(jobs.stream_load_uploads(spark, folder)), key=str) == sorted(rows_of(want), key=str)
     for job in (jobs.stream_final_results, jobs.stream_scenario_counts, jobs.stream_current_earnings, jobs.stream_closed_months):
         got, one_file = job(spark, folder), job(spark, odd)
         assert got.count() and sorted(rows_of(got), key=str) == sorted(rows_of(one_file), key=str)
@@ -94,4 +96,4 @@ def test_stream_jobs_without_loadable_lines_return_no_rows(spark, data_dir, scra
     odd, folder = f"{data_dir}/odd", f"{scratch}/tables"
     tables.earnings_uploads(spark, odd).limit(0).write.parquet(f"{folder}/earnings_uploads.parquet")
     tables.threshold_parameters(spark, odd).write.parquet(f"{folder}/threshold_parameters.parquet")
-    assert jobs.stream_final_results(spark, folder).count() == 0
+    assert jobs.stream_load_uploads(spark, folder).count() == jobs.stream_final_results(spark, folder).count() == 0
