@@ -14,7 +14,7 @@ from umbral.plans import loading
 from umbral.reference_sql import reference_sql
 from umbral.schema import EARNINGS_COLUMNS, UPLOAD_SCHEMA
 from umbral.sources import tables
-from umbral.sources.earnings_store import append_earnings_rows, read_earnings_table, read_stored, write_earnings_table
+from umbral.sources.earnings_store import append_earnings_rows, read_earnings_table, read_stored, replace_partitions, write_earnings_table
 
 T0 = dt.datetime(2026, 4, 2, 8, 0, tzinfo=dt.timezone.utc)
 
@@ -158,3 +158,20 @@ def test_a_partly_committed_file_is_appended_whole(spark, scratch):
 def test_a_file_without_a_period_has_no_first_one(spark):
     row = uploads.upload_file_summary(spark.createDataFrame([_line("a.csv", 2, "e", "202603", "1")], UPLOAD_SCHEMA)).first()
     assert (row["first_period"], row["last_period"]) == (None, None)
+
+
+def test_staged_partitions_are_swapped_in_without_a_shuffle(spark, scratch):
+    rows = spark.range(40).selectExpr("id", "concat('2026-0', id % 4 + 1) AS period_key")
+    for name in ("table", "staged"):
+        rows.where(F.lit(name == "table") | F.col("period_key").isin("2026-01", "2026-03")).write.partitionBy("period_key").parquet(f"{scratch}/{name}")
+    staged = spark.read.schema(rows.schema).parquet(f"{scratch}/staged").withColumn("id", -F.col("id"))
+    sc, group = spark.sparkContext, f"swap of {scratch}"
+    sc.setJobGroup(group, group)
+    try:
+        replace_partitions(staged, f"{scratch}/table")
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    assert sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group)) == 1
+    got = spark.read.schema(rows.schema).parquet(f"{scratch}/table").select("id")
+    assert sorted(r["id"] for r in got.collect()) == sorted(-i if i % 2 == 0 else i for i in range(40))

@@ -284,7 +284,7 @@ def reclassify_after_upsert(spark: SparkSession, folder: str) -> DataFrame:
     out = job_dir(spark, "reclassify_after_upsert", folder)
     core, raw, parameters = (read(spark, folder) for read in (tables.earnings_core, tables.earnings_uploads, tables.threshold_parameters))
     write_earnings_table(core, f"{out}/earnings")
-    all_periods.classify_all_periods_job(spark, core, parameters, f"{out}/results")
+    all_periods.classify_all_periods_job(spark, read_earnings_table(spark, f"{out}/earnings"), parameters, f"{out}/results", by_period=True)
     loading.upsert_uploads(spark, raw, f"{out}/earnings", f"{out}/staging", f"{out}/quarantine")
     merged = read_earnings_table(spark, f"{out}/earnings")
     return all_periods.reclassify_periods(spark, merged, parameters, loading.applied_periods(raw), f"{out}/results")

@@ -16,18 +16,22 @@ from umbral.operators.uploads import upsert_winners
 from umbral.params import DEFAULT_PERIOD
 from umbral.schema import EARNINGS_COLUMNS, FULL, TOTAL
 from umbral.sources.csv_io import count_csv_rows_by, write_report_csv, write_report_csv_by
+from umbral.sources.earnings_store import COMPRESSION
 
 
-def write_results_by_period(results: DataFrame, path: str) -> None:
+def write_results_by_period(results: DataFrame, path: str, by_period: bool = False) -> None:
     """Write classified rows partitioned by period, replacing only the periods present
-    in ``results`` (dynamic partition overwrite); a rerun leaves the same table."""
-    # Rows of a period go to few tasks, so that its folder gets few files.
+    in ``results`` (dynamic partition overwrite); a rerun leaves the same table.
+
+    Rows of a period go to few tasks, so that its folder gets few files. Those read from the
+    stored earnings table (``by_period``) lie together already and are not shuffled.
+    """
+    together = results if by_period else results.hint("rebalance", "period")
     (
-        results.hint("rebalance", "period")
-        .write.mode("overwrite")
+        together.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("period")
-        .parquet(path)
+        .parquet(path, compression=COMPRESSION)
     )
 
 
@@ -36,12 +40,15 @@ def read_results_by_period(spark: SparkSession, path: str) -> DataFrame:
 
 
 def classify_all_periods_job(
-    spark: SparkSession, earnings: DataFrame, parameters: DataFrame, path: str
+    spark: SparkSession, earnings: DataFrame, parameters: DataFrame, path: str, by_period: bool = False
 ) -> DataFrame:
     """Classify every covered period, store the results by period and return the
-    stored rows of those periods; periods of earlier runs stay stored."""
+    stored rows of those periods; periods of earlier runs stay stored.
+
+    ``by_period`` says that ``earnings`` is read from the stored earnings table.
+    """
     results = final_results_all_periods(earnings, parameters)
-    write_results_by_period(results, path)
+    write_results_by_period(results, path, by_period)
     # At most twelve periods a year.
     periods = [r["period"] for r in results.select("period").distinct().collect()]
     return read_results_by_period(spark, path).where(F.col("period").isin(periods))
@@ -174,11 +181,11 @@ def reclassify_periods(
 ) -> DataFrame:
     """Classify ``periods`` again, replace their stored results at ``path`` and return these.
 
-    The files of other periods are not touched. ``periods`` are well-formed months, at
-    most twelve a year.
+    ``earnings`` is read from the stored earnings table. The files of other periods are not
+    touched. ``periods`` are well-formed months, at most twelve a year.
     """
     chosen = F.col("period").isin(periods)
-    write_results_by_period(final_results_all_periods(earnings.where(chosen), parameters), path)
+    write_results_by_period(final_results_all_periods(earnings.where(chosen), parameters), path, by_period=True)
     return read_results_by_period(spark, path).where(chosen)
 
 

@@ -28,6 +28,7 @@ from umbral.functions.periods import is_month_text
 from umbral.operators.uploads import invalid_upload_rows, loaded_upload_rows, upsert_winners
 from umbral.schema import EARNINGS_COLUMNS
 from umbral.sources.earnings_store import (
+    COMPRESSION,
     PARTITION,
     SOURCE,
     STORED_SCHEMA,
@@ -148,7 +149,7 @@ def stage_merge(spark: SparkSession, merged: DataFrame, table_path: str, staging
 def stage_partitions(laid_out: DataFrame, table_path: str, staging_root: str) -> None:
     """As :func:`stage_merge`, for a table of any columns that is partitioned by ``period_key``."""
     spark, staging = laid_out.sparkSession, f"{staging_root}/merge-{uuid.uuid4().hex}"
-    laid_out.write.partitionBy(PARTITION).parquet(staging)
+    laid_out.write.partitionBy(PARTITION).parquet(staging, compression=COMPRESSION)
     remember(spark, table_path, "staged", spark.createDataFrame([(staging,)], "name string"))
 
 

@@ -18,6 +18,8 @@ from umbral.functions.periods import is_month_text
 from umbral.schema import EARNINGS_COLUMNS, EARNINGS_SCHEMA
 
 PARTITION = "period_key"
+# Identifiers are random digits, which take half the space with it.
+COMPRESSION = "zstd"
 SOURCE = "source_file"
 STORED_SCHEMA = T.StructType(
     [
@@ -46,22 +48,24 @@ def stored_layout(rows: DataFrame, source: Column | None = None) -> DataFrame:
 
 def write_earnings_table(rows: DataFrame, path: str, source: Column | None = None) -> None:
     """Replace the whole table with ``rows``."""
-    stored_layout(rows, source).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+    stored_layout(rows, source).write.mode("overwrite").partitionBy(PARTITION).parquet(path, compression=COMPRESSION)
 
 
 def append_earnings_rows(rows: DataFrame, path: str, source: Column | None = None) -> None:
     """Add ``rows`` to the table; existing files are untouched."""
-    stored_layout(rows, source).write.mode("append").partitionBy(PARTITION).parquet(path)
+    stored_layout(rows, source).write.mode("append").partitionBy(PARTITION).parquet(path, compression=COMPRESSION)
 
 
 def replace_partitions(rows: DataFrame, path: str) -> None:
-    """Replace only the partitions ``rows``, laid out as the table is, fall into (dynamic partition overwrite)."""
+    """Replace only the partitions ``rows`` fall into (dynamic partition overwrite).
+
+    ``rows`` are read from files laid out as the table's are, so they need no shuffle to give few files.
+    """
     (
-        rows.hint("rebalance", PARTITION)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
-        .parquet(path)
+        .parquet(path, compression=COMPRESSION)
     )
 
 
