@@ -21,7 +21,7 @@ from umbral.operators.versions import HISTORY_COLUMNS, KEY, delivered_versions,
 from umbral.plans.all_periods import classify_all_periods_job, export_audit_csvs_by_period, read_results_by_period, reclassify_periods
 from umbral.plans.loading import finish_merges, in_partitions, partition_keys, stage_partitions, upsert_uploads
 from umbral.schema import EARNINGS_SCHEMA, FULL
-from umbral.sources.earnings_store import PARTITION, path_exists, period_key, read_earnings_table, write_earnings_table
+from umbral.sources.earnings_store import COMPRESSION, PARTITION, path_exists, period_key, read_earnings_table, write_earnings_table
 from umbral.sources.workspace import stored
 
 HISTORY_SCHEMA = StructType(
@@ -64,7 +64,7 @@ def start_history(earnings: DataFrame, path: str) -> None:
     """Begin a history with the rows of a table, on record since before any delivery. An existing one is replaced."""
     blank = {f.name: F.lit(None).cast(f.dataType) for f in HISTORY_SCHEMA.fields if f.name not in earnings.columns}
     rows = earnings.withColumns(blank).withColumn(PARTITION, period_key(F.col("period")))
-    rows.select(*HISTORY_SCHEMA.names).hint("rebalance", PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+    rows.select(*HISTORY_SCHEMA.names).hint("rebalance", PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(path, compression=COMPRESSION)
 
 
 def record_deliveries(raw: DataFrame, path: str, staging_root: str) -> None:
