@@ -105,7 +105,7 @@ def delivery_cycle(earnings: DataFrame, raw: DataFrame, parameters: DataFrame, o
     spark, table = raw.sparkSession, f"{out}/earnings"
     if not _finished(spark, f"{out}/begun"):
         write_earnings_table(earnings, table)
-        results = classify_all_periods_job(spark, earnings, parameters, f"{out}/results")
+        results = classify_all_periods_job(spark, read_earnings_table(spark, table), parameters, f"{out}/results", by_period=True)
         first = results.groupBy("period", "primary_strategy_scenario").agg(F.count(F.lit(1)).alias("total_rows"))
         none = F.lit(0).cast("bigint")
         first.withColumns({"removed_rows": none, "added_rows": none}).write.mode("overwrite").parquet(f"{out}/counts/batch=start")
