@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from umbral.llm import language_id, order_minhash, quality, simhash
 from umbral.llm.bpe import SPLIT, BytePairEncoder, bpe_decode, bpe_encode, bpe_encode_and_decode
-from umbral.llm.chunks import _newest, newest
+from umbral.llm.chunks import ChunkEncoder, _newest, newest
 from umbral.llm.common import fold_of, stored
 from umbral.llm.components import connected_components
 from umbral.llm.exact_dedup import deduplicate
@@ -95,6 +95,30 @@ def test_bpe_equals_the_library_on_any_text():
     assert [np.frombuffer(x, "<u4").tolist() for x in own.encode(pa.array(texts))] == [plain.encode_ordinary(t) for t in texts]
 
 
+def test_texts_are_encoded_a_few_megabytes_at_a_time():
+    with open(RANKS, "rb") as f:
+        own = BytePairEncoder(f.read())
+    text = "one two, three. " * 20_000
+    parts = list(own.encode_lists(pa.array([text] * 40)))
+    assert len(parts) > 4 and sum(map(len, parts)) == 40
+    assert {x for part in parts for x in own.decode(part).to_pylist()} == {text.encode()}
+
+
+def test_word_cache_stays_within_its_limit():
+    asked = []
+
+    def encode_new(texts):
+        asked.extend(texts.to_pylist())
+        return pa.array([t.encode("utf-32-le") for t in texts.to_pylist()], pa.binary())
+
+    encoder = ChunkEncoder(encode_new, limit=50)
+    for i in range(30):
+        text = " ".join(["often,", *(f"w{i}x{k}" for k in range(20)), "l" * 100])
+        assert [ids.decode("utf-32-le") for part in encoder.encode(pa.array([text, None])) for ids in part.to_pylist()] == [text, ""]
+        assert len(encoder.known) == len(encoder.ids) <= 50
+    assert asked.count("often") == 1 and asked.count(" " + "l" * 100) == 30
+
+
 def test_bpe_decodes_to_the_same_bytes(spark, docs, empty):
     both = lambda df: df.withColumn("ids", bpe_encode(spark, RANKS, F.col("text"))).withColumn("back", bpe_decode(spark, RANKS, F.col("ids")))
     rows = both(docs).collect()

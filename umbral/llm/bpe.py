@@ -20,7 +20,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
-from umbral.llm.chunks import SPLIT, ChunkEncoder, newest
+from umbral.llm.chunks import SPLIT, ChunkEncoder, newest, offsets_of
 
 NO_RANK = np.iinfo(np.int32).max
 LONG = 256  # bytes; longer pieces are merged one by one, all places of the lowest pair at once
@@ -83,7 +83,11 @@ class BytePairEncoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text, null counting as empty, as little-endian unsigned 32-bit integers."""
-        return self.chunks.encode(texts)
+        return [ids for part in self.chunks.encode(texts) for ids in part.to_pylist()]
+
+    def encode_lists(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """Lists of the texts' ids in order, an array for every few megabytes of text, so that no more is held at once."""
+        return map(id_lists, self.chunks.encode(texts))
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """Bytes of each list of ids."""
@@ -92,10 +96,10 @@ class BytePairEncoder:
             raise IndexError("an id without a token")
         return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens), b"")
 
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        pieces = [[piece.encode() for piece in self.split.findall(chunk)] for chunk in chunks]
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        pieces = [[piece.encode() for piece in self.split.findall(chunk)] for chunk in chunks.to_pylist()]
         ids = self.merge({piece for own in pieces for piece in own})
-        return [b"".join([ids[piece] for piece in own]) for own in pieces]
+        return pa.array([b"".join([ids[piece] for piece in own]) for own in pieces], pa.binary())
 
     def merge(self, pieces: set[bytes]) -> dict[bytes, bytes]:
         by_width, out = defaultdict(list), {}
@@ -162,10 +166,11 @@ class BytePairEncoder:
         return ids, ranks
 
 
-def id_lists(encoded: list[bytes]) -> pa.Array:
-    """Arrow lists of 32-bit ids from their bytes."""
-    offsets = np.concatenate(([0], np.cumsum([len(x) // 4 for x in encoded]))).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+def id_lists(encoded: pa.Array) -> pa.ListArray:
+    """Lists of 32-bit ids from their bytes, which are not copied."""
+    edges = offsets_of(encoded)
+    ids = np.frombuffer(encoded.buffers()[2] or b"", "<i4", (edges[-1] - edges[0]) // 4, edges[0])
+    return pa.ListArray.from_arrays(pa.array((edges - edges[0]) // 4, pa.int32()), pa.array(ids))
 
 
 def bpe_encode(spark: SparkSession, ranks_file: str, text: Column) -> Column:
@@ -175,7 +180,7 @@ def bpe_encode(spark: SparkSession, ranks_file: str, text: Column) -> Column:
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield id_lists(encoder().encode(texts))
+            yield from encoder().encode_lists(texts)
 
     return encode(text)
 
@@ -202,8 +207,8 @@ def bpe_encode_and_decode(spark: SparkSession, ranks_file: str, text: Column) ->
     @F.arrow_udf("ids array<int>, decoded binary")
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            ids = id_lists(encoder().encode(texts))
-            yield pa.StructArray.from_arrays([ids, encoder().decode(ids)], ["ids", "decoded"])
+            for ids in encoder().encode_lists(texts):
+                yield pa.StructArray.from_arrays([ids, encoder().decode(ids)], ["ids", "decoded"])
 
     return both(text)
 

@@ -8,7 +8,7 @@ and joined again, with the same ids as in one go.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,22 +40,25 @@ def newest(key: str, make: Callable[[], object]) -> object:
 
 
 class ChunkEncoder:
-    """Keeps the ids of recent parts, up to about twice ``limit``, as little-endian unsigned 32-bit integers.
+    """Keeps the ids of up to ``limit`` recent words and marks, in Arrow arrays, which are far smaller than Python objects.
 
-    ``encode_new`` turns a list of texts into a list of such byte strings.
+    ``encode_new`` turns an array of texts into one of their ids, as little-endian unsigned 32-bit integers.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], limit: int = 200_000):
-        self.encode_new, self.limit, self.known, self.older = encode_new, limit, {}, {}
+    def __init__(self, encode_new: Callable[[pa.Array], pa.Array], limit: int = 500_000):
+        self.encode_new, self.limit = encode_new, limit
+        self.known, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """Ids of each text; null counts as empty."""
+    def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """Ids of the texts in order, null counting as empty: an array for every few megabytes of text."""
         texts = pc.fill_null(texts, "")
         group = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // AT_ONCE
         edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
-        return [ids for a, z in zip(edges, edges[1:], strict=False) if a < z for ids in self._encode_group(texts[a:z])]
+        for a, z in zip(edges, edges[1:], strict=False):
+            if a < z:
+                yield self._encode_group(texts[a:z])
 
-    def _encode_group(self, texts: pa.Array) -> list[bytes]:
+    def _encode_group(self, texts: pa.Array) -> pa.Array:
         # A private-use character that no text has marks the cuts.
         sign = next(c for c in map(chr, range(0xF0000, 0xFFFFE)) if not pc.any(pc.match_substring(texts, c)).as_py())
         cut = pc.replace_substring(pc.replace_substring(texts, " ", f"{sign} "), "\n", f"{sign}\n")
@@ -65,33 +68,41 @@ class ChunkEncoder:
             cut = pc.replace_with_mask(cut, runs, pa.array(careful, texts.type))
         parts = pc.split_pattern(cut, sign)
         codes = parts.flatten().dictionary_encode()
-        ids = pa.array(self._ids(codes.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(parts.offsets, ids.take(codes.indices)), b"").to_numpy(zero_copy_only=False).tolist()
+        ids = self._ids(codes.dictionary).take(codes.indices)
+        return recut(ids, offsets_of(ids)[offsets_of(parts) - parts.offsets[0].as_py()])
 
-    def _ids(self, parts: list[str]) -> list[bytes]:
+    def _ids(self, parts: pa.Array) -> pa.Array:
         """Ids of different parts. A word and the marks behind it are looked up apart."""
-        out = list(map(self.known.get, parts))
-        new = {part: self.older.get(part) for part, ids in zip(parts, out, strict=True) if ids is None}
-        if not new:
-            return out
-        fresh = [part for part, ids in new.items() if ids is None]
-        bodies = {part: part.rstrip(MARKS) for part in fresh}
-        marked = {part: body for part, body in bodies.items() if body != part and body[-1:].isalnum()}
-        plain = [part for part in fresh if part not in marked]
-        new.update(zip(plain, self.encode_new(plain), strict=True))
-        self._keep({part: ids for part, ids in new.items() if ids is not None})
-        if marked:
-            tails = {part: part[len(body) :] for part, body in marked.items()}
-            of = {}
-            for pieces in (set(marked.values()), set(tails.values())):
-                pieces = list(pieces)
-                of.update(zip(pieces, self._ids(pieces), strict=True))
-            whole = {part: of[body] + of[tails[part]] for part, body in marked.items()}
-            new.update(whole)
-            self._keep(whole)
-        return [new[part] if ids is None else ids for part, ids in zip(parts, out, strict=True)]
-
-    def _keep(self, ids: dict[str, bytes]) -> None:
-        if len(self.known) + len(ids) > self.limit:
-            self.known, self.older = {}, self.known
-        self.known.update((part, own) for part, own in ids.items() if len(part) <= LONGEST_KEPT)
+        words = pc.utf8_rtrim(parts, MARKS)
+        ends_word = pc.match_substring_regex(words, r"[\p{L}\p{N}]$").to_numpy(zero_copy_only=False)
+        edges = offsets_of(parts)
+        middle = np.where(ends_word, edges[:-1] + np.diff(offsets_of(words)), edges[1:])
+        halves = recut(parts, np.append(np.stack((edges[:-1], middle), 1), edges[-1])).dictionary_encode()
+        ids = self._look_up(halves.dictionary).take(halves.indices)
+        return recut(ids, offsets_of(ids)[::2])
+
+    def _look_up(self, parts: pa.Array) -> pa.Array:
+        at = pc.index_in(parts, value_set=self.known)
+        new = pc.is_null(at)
+        fresh = parts.filter(new)
+        if not len(fresh):
+            return self.ids.take(at)
+        own = self.encode_new(fresh)
+        places = pa.array(np.arange(len(self.known), len(self.known) + len(fresh)), pa.int32())
+        ids = pa.concat_arrays([self.ids, own]).take(pc.replace_with_mask(at, new, places))
+        if len(self.known) + len(fresh) > self.limit:  # begin again with these parts, which have the frequent ones
+            self.known, self.ids, fresh, own = self.known[:0], self.ids[:0], parts[: self.limit], ids[: self.limit]
+        short = pc.less_equal(pc.binary_length(fresh), LONGEST_KEPT)
+        self.known = pa.concat_arrays([self.known, fresh.filter(short)])
+        self.ids = pa.concat_arrays([self.ids, own.filter(short)])
+        return ids
+
+
+def offsets_of(values: pa.Array) -> np.ndarray:
+    """Where each string, byte string or list of an array begins in its data, and where the last one ends."""
+    return np.frombuffer(values.buffers()[1], np.int32, len(values) + 1, 4 * values.offset) if len(values) else np.zeros(1, np.int32)
+
+
+def recut(values: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """The data of strings or byte strings, not copied, cut at other places."""
+    return pa.Array.from_buffers(values.type, len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), values.buffers()[2]])

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,25 +93,28 @@ def library_encoder(tokenizer: bytes) -> ChunkEncoder:
     library = Tokenizer.from_buffer(tokenizer)
     library.encode_special_tokens = True  # their strings in a text are ordinary text
 
-    encode = lambda texts: [x.ids for x in library.encode_batch_fast(texts, add_special_tokens=False)]
+    encode = lambda texts: [np.array(x.ids, "<u4") for x in library.encode_batch_fast(texts, add_special_tokens=False)]
     (line_end,) = encode(["\n"])[0]
 
-    def encode_new(texts: list[str]) -> list[bytes]:
+    def encode_new(texts: pa.Array) -> pa.Array:
         # Words go through the library many to a text, a line each; the id of the line end parts them again.
-        words = [t for t in texts if t[:1] == " " and t[1:].isalpha()]
-        out = {}
+        is_word = pc.match_substring_regex(texts, r"^ \p{L}+$")
+        words, others = texts.filter(is_word), texts.filter(pc.invert(is_word))
+        ids, sizes = [], []
         for i in range(0, len(words), 10_000):
-            ids = np.array(encode(["\n".join(words[i : i + 10_000])])[0], "<u4")
-            ends = np.append(np.flatnonzero(ids == line_end), len(ids)).tolist()
-            flat, start = ids.tobytes(), 0
-            for word, end in zip(words[i : i + 10_000], ends, strict=True):
-                out[word] = flat[4 * start : 4 * end]
-                start = end + 1
-        others = [t for t in texts if t not in out]
+            (found,) = encode(["\n".join(words[i : i + 10_000].to_pylist())])
+            is_end = found == line_end
+            ids.append(found[~is_end])
+            sizes.append(np.diff(np.concatenate(([-1], np.flatnonzero(is_end), [len(found)]))) - 1)
         for i in range(0, len(others), 10_000):
-            part = others[i : i + 10_000]
-            out.update((t, np.array(ids, "<u4").tobytes()) for t, ids in zip(part, encode(part), strict=True))
-        return [out[t] for t in texts]
+            found = encode(others[i : i + 10_000].to_pylist())
+            ids += found
+            sizes.append(np.array(list(map(len, found))))
+        edges = 4 * np.cumsum(np.concatenate(([0], *sizes)), dtype=np.int64)
+        encoded = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(np.concatenate(ids))])
+        # From words first, then others, back to the order of the texts.
+        order = np.argsort(~is_word.to_numpy(zero_copy_only=False), kind="stable")
+        return encoded.take(pa.array(np.argsort(order)))
 
     return ChunkEncoder(encode_new)
 
@@ -134,7 +138,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None =
             if writer is None:
                 name, stream = new_file(folder, ".tokens")
                 writer, part = PlaneWriter(stream), batch["part"][0].as_py()
-            for key, ids in zip(batch["id"].to_pylist(), encoder.encode(batch["text"]), strict=True):
+            encoded = (ids for part in encoder.encode(batch["text"]) for ids in part.to_pylist())
+            for key, ids in zip(batch["id"].to_pylist(), encoded, strict=True):
                 writer.add(key, ids + end)
         if writer:
             yield pa.RecordBatch.from_pydict({"part": [part], "file": [name], "n_ids": [writer.close()]})
