@@ -209,6 +209,8 @@ def bpe_encode_and_decode(spark: SparkSession, ranks_file: str, text: Column) ->
         for texts in batches:
             for ids in encoder().encode_lists(texts):
                 yield pa.StructArray.from_arrays([ids, encoder().decode(ids)], ["ids", "decoded"])
+                # Spark uses the worker again, and Arrow would keep the memory for it.
+                pa.default_memory_pool().release_unused()
 
     return both(text)
 
