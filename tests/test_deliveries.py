@@ -181,3 +181,18 @@ def test_tables_of_identifier_parts_are_not_broadcast(spark):
     pairs = identifiers.mistyped_earner_ids(typed, spark.createDataFrame([core_row("abcdeg", "2026-01", 1)], EARNINGS_SCHEMA))
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in pairs.collect()] == [("abcdef", "abcdeg", 1)]
+
+
+def test_waiting_months_are_merged_and_exported_once(spark, data_dir, core, raw, scratch, monkeypatch):
+    parameters, calls = tables.threshold_parameters(spark, f"{data_dir}/sf0.001"), []
+    for step in ("upsert_uploads", "reclassify_periods", "export_audit_csvs_by_period"):
+        plain = getattr(deliveries, step)
+        monkeypatch.setattr(deliveries, step, lambda *a, step=step, plain=plain: calls.append(step) or plain(*a))
+    together = deliveries.delivery_cycle(core, raw, parameters, f"{scratch}/together")
+    assert calls == ["upsert_uploads", "reclassify_periods", "export_audit_csvs_by_period"]
+    # As if each month had been taken when it ended.
+    for end in (at(4, 1), at(5, 1), at(6)):
+        apart = deliveries.delivery_cycle(core, raw.where(raw["received_at"] < end), parameters, f"{scratch}/apart", exports=False)
+    assert len(calls) == 9 and same(together, apart)
+    changes = [deliveries.read_scenario_changes(spark, f"{scratch}/{name}") for name in ("together", "apart")]
+    assert same(*changes)

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from umbral.llm.common import in_parts, stored, text_or_empty
+from umbral.operators.membership import may_be_among
 
 RUNS = "array<struct<key:binary,scale:int,start:int,end:int,once:boolean>>"
 TYPE = pa.list_(pa.struct({"key": pa.binary(), "scale": pa.int32(), "start": pa.int32(), "end": pa.int32(), "once": pa.bool_()}))
@@ -34,7 +35,6 @@ WHOLE = -1  # scale of the run that is the whole text
 PRIME, BASE = (1 << 127) - 1, 0x5DEECE66D1CE4E5B9
 # Thai, Lao, Burmese, Khmer, Japanese and Chinese characters: scripts without spaces between words.
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff]")
-BITMAP = 32768  # bits of one bitmap that Spark aggregates
 
 
 def word_count(line: str) -> int:
@@ -170,20 +170,6 @@ def shared_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", least_
     return grouped.select("id", "text_key", deleted("matches").alias("lines")).where("size(lines) > 0")
 
 
-def may_be_among(docs: DataFrame, keys: DataFrame, key: Column, flag: str, bitmaps: int = 2048) -> DataFrame:
-    """``docs`` with the column ``flag``: false only if ``key`` is surely not in ``keys`` (a column ``key`` of 64-bit hashes).
-
-    The keys are marked in at most ``bitmaps`` bitmaps of 4 KB, which go to every executor
-    whatever the number of keys. The more keys, the more rows are flagged without need.
-    """
-    slot = lambda k: F.pmod(k, F.lit(bitmaps * BITMAP))
-    of, bit = (lambda k: F.floor(slot(k) / BITMAP)), (lambda k: slot(k) % BITMAP)
-    marked = keys.groupBy(of(F.col("key")).alias("__of")).agg(F.bitmap_construct_agg(bit(F.col("key"))).alias("__bits"))
-    byte = F.conv(F.hex(F.substring("__bits", F.floor(bit(key) / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    both = docs.join(F.broadcast(marked), of(key) == F.col("__of"), "left")
-    return both.withColumn(flag, F.coalesce(F.getbit(byte, (bit(key) % 8).cast("int")) == 1, F.lit(False))).drop("__of", "__bits")
-
-
 def drop_shared_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", least_words: int = 15) -> DataFrame:
     """``docs`` with the passages that an earlier document has too deleted from ``text``, and the column ``deleted_lines`` added.
 

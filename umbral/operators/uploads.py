@@ -126,10 +126,17 @@ def upload_file_summary(raw: DataFrame) -> DataFrame:
     )
 
 
-def upsert_winners(raw: DataFrame) -> DataFrame:
+def received_month() -> Column:
+    """Month (UTC) in which a line was received."""
+    return month_text(utc_month_index(F.col("received_at")))
+
+
+def upsert_winners(raw: DataFrame, by_month: bool = False) -> DataFrame:
     """One row per (earner_uuid, period) among loadable lines with both keys non-NULL:
     the latest received, then greatest file name, then greatest line number.
 
+    ``by_month`` gives one for each month (UTC) of receipt as well, which is the column ``batch``.
+
     A ``max`` over a struct is an ordinary aggregation with a map-side partial step,
     so a key holding a large share of lines (the nil identifier) is reduced inside
     each map task; a window would instead send all of its lines to one task.
@@ -143,7 +150,8 @@ def upsert_winners(raw: DataFrame) -> DataFrame:
         "line_no",
         *[c for c in EARNINGS_COLUMNS if c not in ("earner_uuid", "period")],
     )
-    best = rows.groupBy("earner_uuid", "period").agg(F.max(ranked).alias("_w"))
+    batch = [received_month().alias("batch")] if by_month else []
+    best = rows.groupBy("earner_uuid", "period", *batch).agg(F.max(ranked).alias("_w"))
     return best.select(
         *[
             F.col(c) if c in ("earner_uuid", "period") else F.col(f"_w.{c}").alias(c)
@@ -152,6 +160,7 @@ def upsert_winners(raw: DataFrame) -> DataFrame:
         F.col("_w.received_at").alias("received_at"),
         F.col("_w.file_name").alias("file_name"),
         F.col("_w.line_no").alias("line_no"),
+        *(["batch"] if by_month else []),
     )
 
 

@@ -3,24 +3,28 @@
 The delivered lines are taken in batches, one for each calendar month (UTC) in which lines were
 received, earliest first. A batch is finished when the log has its row; a run that was stopped
 begins again with the first batch that is not in the log. Every step before the log entry can be
-done twice with the same outcome, and what a batch finds in the table is written down before the table changes.
+done twice with the same outcome, and what batches find in the table is written down before the table changes.
+
+The recurring run takes all batches that wait in one pass over the table. The state after each of them
+follows from the lines that it removes and adds, so a backlog of many months costs little more than one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from umbral.functions.periods import is_month_text, month_text, utc_month_index
+from umbral.functions.periods import is_month_text
 from umbral.operators.periods import classified
-from umbral.operators.uploads import is_loadable, upsert_winners
+from umbral.operators.uploads import is_loadable, received_month, upsert_winners
 from umbral.operators.versions import HISTORY_COLUMNS, KEY, delivered_versions, merge_versions
 from umbral.plans.all_periods import classify_all_periods_job, export_audit_csvs_by_period, read_results_by_period, reclassify_periods
-from umbral.plans.loading import finish_merges, in_partitions, partition_keys, stage_partitions, upsert_uploads
-from umbral.schema import EARNINGS_SCHEMA, FULL
+from umbral.plans.loading import finish_merges, in_partitions, partition_keys, stage_partitions, upsert_uploads, with_keys_flagged
+from umbral.schema import EARNINGS_COLUMNS, EARNINGS_SCHEMA, FULL
 from umbral.sources.earnings_store import COMPRESSION, PARTITION, path_exists, period_key, read_earnings_table, write_earnings_table
 from umbral.sources.workspace import stored
 
@@ -40,7 +44,7 @@ CHANGE_COLUMNS = ["batch", "period", "primary_strategy_scenario", "removed_rows"
 
 def batch_months(raw: DataFrame) -> list[str]:
     """Months, at most twelve a year, in which lines were received, earliest first."""
-    months = raw.select(month_text(utc_month_index(F.col("received_at"))).alias("month")).distinct()
+    months = raw.select(received_month().alias("month")).distinct()
     return sorted(r["month"] for r in months.collect())
 
 
@@ -98,9 +102,9 @@ def delivery_cycle(earnings: DataFrame, raw: DataFrame, parameters: DataFrame, o
     """Merge every month's deliveries that the log lacks and return the log, a row per batch.
 
     ``out`` holds the earnings table (from ``earnings`` when new), the stored results by period, the
-    audit exports, the quarantine, the scenario counts and the log. Only the periods that a batch touches
-    are classified, and exported, again. A month must be complete when it is taken: lines received in
-    it that arrive after its log entry aren't merged.
+    audit exports, the quarantine, the scenario counts and the log. Only the periods that the batches touch
+    are classified, and exported, again, once for all batches that wait. A month must be complete when it is
+    taken: lines received in it that arrive after its log entry aren't merged.
     """
     spark, table = raw.sparkSession, f"{out}/earnings"
     if not _finished(spark, f"{out}/begun"):
@@ -110,37 +114,75 @@ def delivery_cycle(earnings: DataFrame, raw: DataFrame, parameters: DataFrame, o
         none = F.lit(0).cast("bigint")
         first.withColumns({"removed_rows": none, "added_rows": none}).write.mode("overwrite").parquet(f"{out}/counts/batch=start")
         spark.range(1).write.mode("overwrite").parquet(f"{out}/begun")
-    for month in batch_months(raw):
-        if not _finished(spark, f"{out}/log/batch={month}"):
-            _apply_batch(raw.where(received_in(month)), parameters, out, month, exports)
+    months = batch_months(raw)
+    while waiting := [m for m in months if not _finished(spark, f"{out}/log/batch={m}")]:
+        _apply_batches(raw, parameters, out, waiting, exports)
     return read_log(spark, out)
 
 
-def _apply_batch(batch: DataFrame, parameters: DataFrame, out: str, month: str, exports: bool) -> None:
-    spark, table, found = batch.sparkSession, f"{out}/earnings", f"{out}/found/batch={month}"
+def _apply_batches(raw: DataFrame, parameters: DataFrame, out: str, waiting: list[str], exports: bool) -> None:
+    """Merge the batches of the months ``waiting``, or those with which a stopped run began at the first of them."""
+    spark, table, found, lines = raw.sparkSession, f"{out}/earnings", f"{out}/found/from={waiting[0]}", f"{out}/winners/from={waiting[0]}"
     finish_merges(spark, table)
     if not _finished(spark, found):  # afterwards the table no longer tells what it held before
-        winners = stored(upsert_winners(batch), "winners")
-        before = read_earnings_table(spark, table)
-        booked = _booked(_latest_counts(spark, out, month), scenario_changes(before, winners, parameters))
-        booked.write.mode("overwrite").parquet(f"{out}/counts/batch={month}")
-        held = before.join(winners, KEY, "left_semi").select(*KEY).distinct()
-        delivered = batch.agg(F.countDistinct("file_name").alias("files"), F.count(F.lit(1)).alias("line_rows"), F.count_if(~is_loadable()).alias("invalid_rows"))
-        applied = winners.agg(F.count(F.lit(1)).alias("applied_keys"), F.countDistinct("period").alias("touched_periods"))
-        counts = delivered.crossJoin(applied).crossJoin(held.agg(F.count(F.lit(1)).alias("held")))  # one row each
-        months = winners.agg(F.collect_set(F.when(is_month_text(F.col("period")), F.col("period"))).alias("months"))
-        counts.crossJoin(months).write.mode("overwrite").parquet(found)
-    upsert_uploads(spark, batch, table, f"{out}/staging", f"{out}/quarantine")
-    before = spark.read.parquet(found)
-    merged = read_earnings_table(spark, table)
-    touched = reclassify_periods(spark, merged, parameters, before.first()["months"], f"{out}/results")
+        _in_turn(_received(raw, waiting)).write.mode("overwrite").parquet(lines)
+        _find(_received(raw, waiting), spark.read.parquet(lines), read_earnings_table(spark, table), parameters, out, waiting).write.mode("overwrite").parquet(found)
+    batches = sorted(spark.read.parquet(found).collect(), key=lambda r: r["batch"])  # a row a month
+    last = spark.read.parquet(lines).where("until IS NULL").drop("batch", "first", "until")
+    upsert_uploads(spark, _received(raw, [r["batch"] for r in batches]), table, f"{out}/staging", f"{out}/quarantine", last)
+    touched = reclassify_periods(spark, read_earnings_table(spark, table), parameters, sorted({p for r in batches for p in r["months"]}), f"{out}/results")
     if exports:
         export_audit_csvs_by_period(spark, touched, parameters, f"{out}/exports")
     full = F.count_if(F.col("imss_status_defense_position") == FULL)
     results = read_results_by_period(spark, f"{out}/results").agg(F.count(F.lit(1)).alias("result_rows"), full.alias("full_rows"))
-    entry = before.crossJoin(merged.agg(F.count(F.lit(1)).alias("table_rows"))).crossJoin(results)
-    entry = entry.withColumn("new_keys", F.col("applied_keys") - F.col("held"))
-    entry.select(*LOG_COLUMNS[1:]).write.mode("overwrite").parquet(f"{out}/log/batch={month}")
+    after = read_earnings_table(spark, table).agg(F.count(F.lit(1)).alias("table_rows")).crossJoin(results).first().asDict()
+    # Back from the last batch. The first one is logged last: until then, a stopped run finds all of them again.
+    for row in reversed(batches):
+        entry = row.asDict() | after
+        values = tuple(entry[c] for c in LOG_COLUMNS[1:])
+        spark.createDataFrame([values], ", ".join(f"{c} bigint" for c in LOG_COLUMNS[1:])).write.mode("overwrite").parquet(f"{out}/log/batch={row['batch']}")
+        after = {c: n - row[f"{c}_change"] for c, n in after.items()}
+
+
+def _received(raw: DataFrame, months: list[str]) -> DataFrame:
+    return raw.where(reduce(Column.__or__, map(received_in, months)))
+
+
+def _in_turn(raw: DataFrame) -> DataFrame:
+    """The winning line of each key in each batch: whether it is the key's ``first``, and the batch ``until`` which it stands."""
+    turn = Window.partitionBy(*KEY).orderBy("batch")
+    return upsert_winners(raw, by_month=True).withColumns({"first": F.lag("batch").over(turn).isNull(), "until": F.lead("batch").over(turn)})
+
+
+def _find(raw: DataFrame, winners: DataFrame, before: DataFrame, parameters: DataFrame, out: str, months: list[str]) -> DataFrame:
+    """Per batch: its lines and keys, the well-formed ``months`` it touches and how it changes the numbers of rows.
+
+    Also stores the scenario counts after each batch. A line replaces the rows of its key in the table if it
+    is the key's first, and else the line of the batch before it.
+    """
+    spark = raw.sparkSession
+    firsts = winners.where("first").select(*KEY, "batch")
+    replaced = stored(with_keys_flagged(before, firsts, "_may").where("_may").drop("_may").join(firsts, KEY), "replaced")
+    columns = [*EARNINGS_COLUMNS, "batch"]
+    removed = replaced.select(*columns).unionByName(winners.where("until IS NOT NULL").withColumn("batch", F.col("until")).select(*columns))
+    both = removed.withColumn("added", F.lit(False)).unionByName(winners.select(*columns).withColumn("added", F.lit(True)))
+    changes = stored(scenario_changes(both, parameters), "changes")
+    counts = _latest_counts(spark, out, months[0])
+    for month in months:
+        path = f"{out}/counts/batch={month}"
+        _booked(counts, changes.where(F.col("batch") == month).drop("batch", "full_rows_change")).write.mode("overwrite").parquet(path)
+        counts = spark.read.parquet(path)
+
+    one = F.lit(1)
+    lines = raw.groupBy(received_month().alias("batch")).agg(F.countDistinct("file_name").alias("files"), F.count(one).alias("line_rows"), F.count_if(~is_loadable()).alias("invalid_rows"))
+    touched = F.collect_set(F.when(is_month_text(F.col("period")), F.col("period"))).alias("months")
+    applied = winners.groupBy("batch").agg(F.count(one).alias("applied_keys"), F.count_if("first").alias("firsts"), F.countDistinct("period").alias("touched_periods"), touched)
+    held = replaced.groupBy("batch", *KEY).agg(F.count(one).alias("n")).groupBy("batch").agg(F.count(one).alias("held"), F.sum("n").alias("held_rows"))
+    net = F.sum(F.col("added_rows") - F.col("removed_rows"))
+    results = changes.groupBy("batch").agg(net.alias("result_rows_change"), F.sum("full_rows_change").alias("full_rows_change"))
+    every = lines.join(applied, "batch", "left").join(held, "batch", "left").join(results, "batch", "left").fillna(0)
+    every = every.withColumns({"new_keys": F.col("firsts") - F.col("held"), "table_rows_change": F.col("firsts") - F.col("held_rows"), "months": F.coalesce("months", F.array().cast("array<string>"))})
+    return every.drop("firsts", "held", "held_rows")
 
 
 def read_log(spark: SparkSession, out: str) -> DataFrame:
@@ -153,12 +195,11 @@ def read_log(spark: SparkSession, out: str) -> DataFrame:
 # --- counts by booking changes ---------------------------------------------------------------
 
 
-def scenario_changes(before: DataFrame, winners: DataFrame, parameters: DataFrame) -> DataFrame:
-    """How many classified rows the winning lines remove from a table, and add to it, by period and scenario."""
-    removed = before.join(winners, KEY, "left_semi").withColumn("added", F.lit(False))
-    both = removed.unionByName(winners.select(*before.columns).withColumn("added", F.lit(True)))
-    counted = [F.count_if(~F.col("added")).alias("removed_rows"), F.count_if("added").alias("added_rows")]
-    return classified(both, parameters).groupBy("period", "primary_strategy_scenario").agg(*counted)
+def scenario_changes(changed: DataFrame, parameters: DataFrame) -> DataFrame:
+    """How many classified rows each batch removes from the table, and adds to it (``added``), by period and scenario."""
+    full = F.when(F.col("imss_status_defense_position") == FULL, F.when(F.col("added"), 1).otherwise(-1)).otherwise(0)
+    counted = [F.count_if(~F.col("added")).alias("removed_rows"), F.count_if("added").alias("added_rows"), F.sum(full).alias("full_rows_change")]
+    return classified(changed, parameters).groupBy("batch", "period", "primary_strategy_scenario").agg(*counted)
 
 
 def _latest_counts(spark: SparkSession, out: str, month: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from umbral.functions.periods import is_month_text
+from umbral.operators.membership import may_be_among
 from umbral.operators.uploads import invalid_upload_rows, loaded_upload_rows, upsert_winners
 from umbral.schema import EARNINGS_COLUMNS
 from umbral.sources.earnings_store import (
@@ -116,10 +117,11 @@ def upsert_uploads(
     table_path: str,
     staging_root: str,
     quarantine_root: str,
+    winners: DataFrame | None = None,
 ) -> str:
     """Merge delivered lines into the table in place, one current row per key.
 
-    Only the touched partitions are read and rewritten: their merged content is written
+    ``winners``, if given, are the stored rows of :func:`upsert_winners`. Only the touched partitions are read and rewritten: their merged content is written
     completely to a new staging folder, then swapped in. A batch that was merged before,
     recognised by the content of its lines, changes nothing.
     """
@@ -128,13 +130,18 @@ def upsert_uploads(
     if remembered(spark, table_path, "batches").where(F.col("name") == fingerprint).count():
         return fingerprint
     quarantine(raw, f"{quarantine_root}/batch={fingerprint}")
-    # Stored once: joined as a plain scan, whose skewed keys Spark can split.
-    winners_path = f"{staging_root}/winners-{uuid.uuid4().hex}"
-    upsert_winners(raw).withColumn(SOURCE, F.col("file_name")).write.parquet(winners_path)
-    winners = spark.read.parquet(winners_path)
+    if winners is None:
+        # Stored once: joined as a plain scan, whose skewed keys Spark can split.
+        winners_path = f"{staging_root}/winners-{uuid.uuid4().hex}"
+        upsert_winners(raw).write.parquet(winners_path)
+        winners = spark.read.parquet(winners_path)
+    winners = winners.withColumn(SOURCE, F.col("file_name"))
     keys = partition_keys(winners.select(period_key(F.col("period")).alias(PARTITION)))
     in_touched = read_stored(spark, table_path).where(in_partitions(keys))
-    stage_merge(spark, _merge_keeping_source(in_touched, winners), table_path, staging_root)
+    # Rows that surely stay lie together by period already; only the others are shuffled.
+    flagged = with_keys_flagged(in_touched, winners, "_may")
+    changed = stored_layout(_merge_keeping_source(flagged.where("_may"), winners))
+    stage_partitions(changed.unionByName(flagged.where("NOT _may").drop("_may")), table_path, staging_root)
     finish_merges(spark, table_path)
     remember(spark, table_path, "files", raw.select("file_name").distinct())
     remember(spark, table_path, "batches", spark.createDataFrame([(fingerprint,)], "name string"))
@@ -179,6 +186,12 @@ def in_partitions(keys: list[str | None], key: Column | None = None) -> Column:
     return (key.isNotNull() & named) | (key.isNull() if None in keys else F.lit(False))
 
 
+def with_keys_flagged(rows: DataFrame, winners: DataFrame, flag: str) -> DataFrame:
+    """``rows`` with the column ``flag``: false only if ``winners`` surely has no line for their earner and period."""
+    key = F.xxhash64("earner_uuid", "period")
+    return may_be_among(rows, winners.select(key.alias("key")), key, flag)
+
+
 def _merge_keeping_source(current: DataFrame, winners: DataFrame) -> DataFrame:
     """Rows whose key has no winner, plus the winners, each with its ``source_file``."""
     kept = current.join(
